@@ -21,10 +21,14 @@ def metadata_value(metadata: Column, name: str) -> Column:
     return F.get(matches, 0).getField("value")
 
 
+def _named(name: str):
+    return lambda e: e.getField("name") == F.lit(name)
+
+
 def has_names(metadata: Column, names: Iterable[str]) -> Column:
     """True when the list holds an entry for every name (values may be NULL);
     false for a NULL list."""
-    checks = [F.exists(metadata, lambda e, n=n: e.getField("name") == F.lit(n)) for n in names]
+    checks = [F.exists(metadata, _named(n)) for n in names]
     out = checks[0]
     for c in checks[1:]:
         out = out & c

@@ -3,6 +3,9 @@ embedding backlog and the object inventory."""
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,8 @@ def generate_embeddings(
     worker can hold. ``partitions`` spreads the objects over that many tasks
     first, which matters after a limit, whose output sits in one partition."""
     src = objects.select("uri", "metadata", "content")
+    # Ship the encoder's code with the job, so tasks need not import its module.
+    cloudpickle.register_pickle_by_value(sys.modules[type(encoder).__module__])
     if partitions:
         src = src.repartition(partitions)
 

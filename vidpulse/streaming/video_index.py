@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vidpulse.operators import embeddings as E
 from vidpulse.sources import schemas, store
-from vidpulse.streaming import run_until_caught_up
+from vidpulse.streaming import read_parquet_stream, run_until_caught_up
 
 INDEX = "video_index"
 
@@ -34,10 +34,7 @@ def run_video_index_stream(
 ) -> None:
     root = folder.rstrip("/")
     table = f"{root}/{INDEX}"
-    reader = spark.readStream.schema(schemas.VIDEO_EMBEDDINGS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(embeddings_path)
+    stream = read_parquet_stream(spark, embeddings_path, schemas.VIDEO_EMBEDDINGS, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(spark, batch, table, f"batch{batch_id}"))
         .option("checkpointLocation", f"{root}/_checkpoints/{INDEX}")
