@@ -105,3 +105,27 @@ def test_user_facts_replay_equals_daily_merges(spark):
     got = U.replay_user_facts_daily(snaps, first, last).select("user_id", "last_updated_date")
     problem = diff(spark_rows(got), spark_rows(table.select("user_id", "last_updated_date")))
     assert problem is None, problem
+
+
+def loop_quality(spark, events, folder):
+    from vidpulse.plans import engagement as ENG
+    from vidpulse.plans import replay as RP
+    from vidpulse.sources import store
+
+    RP.replay_engagement_by_arrival_day(spark, events, folder)
+    return store.read_table(spark, ENG.table_in(folder, ENG.QUALITY))
+
+
+@pytest.mark.parametrize("source", ["made_up", "sample"])
+def test_engagement_replay_equals_daily_cycles(spark, folder, source):
+    from vidpulse.operators.replay import replay_engagement_quality
+
+    if source == "made_up":
+        events = made_up_log(spark)
+    else:
+        events = TB.read_app_events(spark, f"{data_dir()}/odd/app_events.parquet")
+        events = events.where(F.col("arrived_at") >= ts_lit(datetime(2024, 12, 9, tzinfo=timezone.utc)))
+    expected = spark_rows(loop_quality(spark, events, folder))
+    got = spark_rows(replay_engagement_quality(events))
+    problem = diff(got, expected)
+    assert problem is None, problem

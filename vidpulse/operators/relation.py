@@ -142,25 +142,7 @@ def replay_relation_by_arrival_day(events: DataFrame) -> DataFrame:
     Rows dated at or before the cursor when they arrive are lost, and a like
     whose watch arrived on an earlier day is lost; both are the job's
     behaviour."""
-    parsed = engagement_rows(events).withColumn("_arrival_day", utc_date(F.col("arrived_at")))
-    watch_max = (
-        parsed.where(F.col("valid_watch"))
-        .groupBy("_arrival_day")
-        .agg(F.max("timestamp").alias("_day_max"))
-    )
-    days = parsed.select("_arrival_day").distinct()
-    ordered = Window.orderBy("_arrival_day").rowsBetween(Window.unboundedPreceding, -1)
-    cursors = (
-        days.join(watch_max, "_arrival_day", "left")
-        .withColumn("_cursor", F.max("_day_max").over(ordered))
-        .withColumn("_first", F.row_number().over(Window.orderBy("_arrival_day")) == 1)
-        .select("_arrival_day", "_cursor", "_first")
-    )
-    read = parsed.join(cursors, "_arrival_day").where(
-        F.col("_first") | F.col("_cursor").isNull() | (F.col("timestamp") > F.col("_cursor"))
-    )
-    flagged = _engagement_flags_with_day(read)
-    batches = flagged.groupBy(*KEYS, "_arrival_day").agg(*_pair_aggregates()).where(F.col("_watched"))
+    batches = relation_batches_by_arrival_day(events)
 
     has_ids = F.col("user_id").isNotNull() & F.col("video_id").isNotNull()
     keyed = batches.where(has_ids)
@@ -188,6 +170,39 @@ def replay_relation_by_arrival_day(events: DataFrame) -> DataFrame:
     return folded.unionByName(batches.where(~has_ids).select(*COLUMNS))
 
 
+def relation_batches_by_arrival_day(events: DataFrame) -> DataFrame:
+    """Per UTC arrival day, the relation the incremental job builds from that
+    day's rows newer than the relation's cursor at the time (all rows on the
+    first day): the relation columns plus ``_arrival_day``.
+
+    The cursor before a day is the running maximum of valid-watch timestamps
+    over earlier arrival days, a window over one row per day."""
+    parsed = engagement_rows(events).withColumn("_arrival_day", utc_date(F.col("arrived_at")))
+    watch_max = (
+        parsed.where(F.col("valid_watch"))
+        .groupBy("_arrival_day")
+        .agg(F.max("timestamp").alias("_day_max"))
+    )
+    days = parsed.select("_arrival_day").distinct()
+    ordered = Window.orderBy("_arrival_day").rowsBetween(Window.unboundedPreceding, -1)
+    cursors = (
+        days.join(watch_max, "_arrival_day", "left")
+        .withColumn("_cursor", F.max("_day_max").over(ordered))
+        .withColumn("_first", F.row_number().over(Window.orderBy("_arrival_day")) == 1)
+        .select("_arrival_day", "_cursor", "_first")
+    )
+    read = parsed.join(cursors, "_arrival_day").where(
+        F.col("_first") | F.col("_cursor").isNull() | (F.col("timestamp") > F.col("_cursor"))
+    )
+    flagged = _engagement_flags_with_day(read)
+    return (
+        flagged.groupBy(*KEYS, "_arrival_day")
+        .agg(*_pair_aggregates())
+        .where(F.col("_watched"))
+        .select(*COLUMNS, "_arrival_day")
+    )
+
+
 def _engagement_flags_with_day(df: DataFrame) -> DataFrame:
     ids = F.col("user_id").isNotNull() & F.col("video_id").isNotNull()
     return df.select(

@@ -27,9 +27,9 @@ from vidpulse.operators import popularity as POP
 from vidpulse.operators import relation as R
 from vidpulse.operators import users as U
 from vidpulse.operators.merge import cursor_micros
+from vidpulse.operators.replay import replay_engagement_quality
 from vidpulse.plans import engagement as ENG
 from vidpulse.plans import jobs as J
-from vidpulse.plans import replay as RP
 from vidpulse.session import new_run_folder, utc
 from vidpulse.sources import store
 from vidpulse.sources import tables as TB
@@ -167,10 +167,11 @@ def engagement_incremental_cycle(spark: SparkSession, source_dir: str) -> DataFr
 
 def engagement_daily_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality table after replaying the incremental chain once per
-    arrival day."""
+    arrival day, computed in one pass (see ``operators.replay``)."""
     folder = new_run_folder(spark, "engagement-replay")
-    RP.replay_engagement_by_arrival_day(spark, _events(spark, source_dir), folder)
-    return store.read_table(spark, ENG.table_in(folder, ENG.QUALITY))
+    path = ENG.table_in(folder, ENG.QUALITY)
+    store.replace_table(replay_engagement_quality(_events(spark, source_dir)), path)
+    return store.read_table(spark, path)
 
 
 def relation_daily_replay(spark: SparkSession, source_dir: str) -> DataFrame:
