@@ -63,6 +63,7 @@ def test_stream_counts_within_lateness_bounds(spark, folder):
 
 def test_stream_ingest_equals_batch_parse(spark, folder):
     src = f"{folder}/src"
+    # The last two rows are made up for the test: a NULL payload and a cut-off one.
     rows = BATCH_1 + BATCH_2 + [("app_open", None, None, minute(99)), ("like_video", minute(98), "{truncated", minute(99))]
     write_files(spark, [rows[:5], rows[5:]], src)
     ingest.run_event_ingest(spark, src, folder, max_files_per_trigger=1)
