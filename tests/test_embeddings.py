@@ -75,3 +75,19 @@ def test_validation_reasons(spark):
     assert got == {"u2": ("vector", 512), "u3": ("vector", None), "u4": ("metadata", EMBEDDING_DIM), "u5": ("metadata", EMBEDDING_DIM)}
     index = E.rebuild_video_index(df).collect()
     assert [(r.uri, r.post_id, r.timestamp, r.canister_id) for r in index] == [("u1", "1", None, "c1")]
+
+
+def test_object_files_with_metadata(spark, folder):
+    # Made-up stand-in video files for the test.
+    for name, body in (("a.mp4", b"first"), ("b.mp4", b"second one")):
+        with open(f"{folder}/{name}", "wb") as f:
+            f.write(body)
+    uris = {r.path for r in spark.read.format("binaryFile").load(f"{folder}/*.mp4").select("path").collect()}
+    a_uri = next(u for u in uris if u.endswith("a.mp4"))
+    from vidpulse.sources import schemas
+
+    meta = spark.createDataFrame([(a_uri, [("post_id", "7")])], f"uri string, metadata {schemas.METADATA.simpleString()}")
+    rows = {r.uri: r for r in TB.read_object_files(spark, f"{folder}/*.mp4", meta).collect()}
+    assert {u.rsplit("/", 1)[-1]: r.size for u, r in rows.items()} == {"a.mp4": 5, "b.mp4": 10}
+    assert rows[a_uri].metadata[0].value == "7"
+    assert all(r.metadata is None for u, r in rows.items() if u != a_uri)
