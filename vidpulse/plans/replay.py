@@ -1,10 +1,11 @@
 """Replays of the incremental engagement jobs over the log's arrival days.
 
 A replay shows what the scheduled tables would hold had the jobs run once
-per day over what had arrived that day, drift included. The relation alone
-has a one-pass form (``operators.relation.replay_relation_by_arrival_day``);
-the whole chain pools statistics with cursors that depend on every earlier
-run, so it runs the real refresh jobs once per arrival day.
+per day over what had arrived that day, drift included. The one-pass forms
+(``operators.relation.replay_relation_by_arrival_day`` and
+``operators.replay.replay_engagement_quality``) are what jobs use; the loop
+here runs the real refresh jobs once per arrival day, one full cycle per
+day, and is the definition those forms are checked against.
 """
 
 from __future__ import annotations
