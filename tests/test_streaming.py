@@ -9,8 +9,6 @@ from compare import diff, spark_rows
 from events_fixture import BATCH_1, BATCH_2, frame, minute, watch
 from vidpulse.operators import embeddings as E
 from vidpulse.operators import events as EV
-from vidpulse.operators import relation as R
-from vidpulse.operators.merge import cursor_micros
 from vidpulse.sources import store
 from vidpulse.sources import tables as TB
 from vidpulse.streaming import counts, ingest, relation, video_index
