@@ -7,9 +7,13 @@ below can tell a string from a number, a JSON null, an object or an array:
 - a field is read as text only when it is a top-level JSON scalar; JSON
   null, objects, arrays and missing keys give NULL, as does every field of a
   NULL, malformed or non-object payload;
-- ids are compared as exact text (no trimming or case folding);
+- ids are compared as exact text (no trimming or case folding), and a numeric
+  id reads as the number is written: ``1.50`` stays ``1.50``;
 - the watched percentage is a double when it is a JSON number or a string
   holding a plain decimal numeral such as ``"85.5"``; anything else is NULL.
+
+A payload is malformed if it departs from the JSON standard (single quotes,
+``NaN``) or if anything but white space follows the object.
 """
 
 from __future__ import annotations
@@ -26,26 +30,24 @@ ENGAGEMENT_EVENTS = (WATCH_EVENT, LIKE_EVENT, SHARE_EVENT)
 MAX_VALID_PERCENTAGE = 100.0
 
 # A signed decimal numeral: digits with an optional fraction, or a bare fraction.
-_DECIMAL_NUMERAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_DECIMAL_NUMERAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+
+
+# Closes the array that a payload is parsed in, so trailing text breaks it.
+_END = ',{"_end":true}]'
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_payload(params: Column | str) -> Column:
-    """Struct of the payload's ``user_id``, ``video_id``, ``percentage_watched``
-    (as VARIANT) and ``_corrupt_record`` (the raw text when it is not a JSON object)."""
-    return F.from_json(
-        F.col(params) if isinstance(params, str) else params,
-        schemas.PAYLOAD,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
-    )
+    """The payload parsed, followed by the mark after it; see ``payload_of``."""
+    text = F.col(params) if isinstance(params, str) else params
+    return F.from_json(F.concat(F.lit("["), text, F.lit(_END)), schemas.PAYLOAD_ITEMS, _STRICT)
 
 
-def payload_is_object(params: Column, payload: Column) -> Column:
-    """True when the raw text is a well-formed JSON object."""
-    return (
-        params.isNotNull()
-        & payload.isNotNull()
-        & payload.getField("_corrupt_record").isNull()
-    )
+def payload_of(parsed: Column) -> Column:
+    """Struct of ``user_id``, ``video_id`` and ``percentage_watched`` as
+    VARIANT; NULL when the payload is not one well-formed JSON object."""
+    return F.when((F.size(parsed) == 2) & parsed[1]["_end"], parsed[0])
 
 
 def json_kind(value: Column) -> Column:
@@ -59,32 +61,40 @@ def _is_container_or_null(value: Column) -> Column:
     return kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == F.lit("VOID"))
 
 
-def scalar_text(value: Column, object_ok: Column) -> Column:
-    """A top-level JSON scalar as text; NULL for JSON null, objects, arrays,
-    missing keys and fields of a payload that is not a JSON object."""
+def _is_number(value: Column) -> Column:
+    kind = json_kind(value)
+    return kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+
+
+def _as_written(value: Column, params: Column, key: str) -> Column:
+    """A numeric field as its digits stand in the payload: of the numbers that
+    follow the key anywhere, the last one equal to the parsed value."""
+    written = F.regexp_extract_all(params, F.lit(rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    number = F.try_variant_get(value, "$", "double")
+    return F.try_element_at(F.filter(written, lambda x: x.try_cast("double") == number), F.lit(-1))
+
+
+def scalar_text(value: Column, params: Column, key: str) -> Column:
+    """The top-level JSON scalar ``key`` as text; NULL for JSON null, objects,
+    arrays, missing keys and fields of a payload that is not a JSON object."""
+    text = F.try_variant_get(value, "$", "string")
     return F.when(
-        object_ok & value.isNotNull() & ~_is_container_or_null(value),
-        F.try_variant_get(value, "$", "string"),
+        value.isNotNull() & ~_is_container_or_null(value),
+        F.when(_is_number(value), F.coalesce(_as_written(value, params, key), text)).otherwise(text),
     )
 
 
-def is_json_string(value: Column, object_ok: Column) -> Column:
+def is_json_string(value: Column) -> Column:
     """True when the field is present and a JSON string."""
-    return F.coalesce(object_ok & (json_kind(value) == F.lit("STRING")), F.lit(False))
+    return F.coalesce(json_kind(value) == F.lit("STRING"), F.lit(False))
 
 
-def percentage_value(value: Column, object_ok: Column) -> Column:
+def percentage_value(value: Column) -> Column:
     """The watched percentage as a double: a JSON number, or a JSON string
     holding a decimal numeral; NULL otherwise."""
-    kind = json_kind(value)
-    is_number = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith(
-        "DECIMAL"
-    )
     text = F.try_variant_get(value, "$", "string")
-    return (
-        F.when(~object_ok | value.isNull(), F.lit(None).cast("double"))
-        .when(is_number, F.try_variant_get(value, "$", "double"))
-        .when((kind == F.lit("STRING")) & text.rlike(_DECIMAL_NUMERAL), text.try_cast("double"))
+    return F.when(_is_number(value), F.try_variant_get(value, "$", "double")).when(
+        is_json_string(value) & text.rlike(_DECIMAL_NUMERAL), text.try_cast("double")
     )
 
 

@@ -31,21 +31,19 @@ def with_payload(events: DataFrame) -> DataFrame:
 
     Adds ``user_id``, ``video_id``, ``percentage_watched``, ``valid_watch``
     and helper flags ``_object_ok``, ``_user_is_text`` and ``_video_is_text``.
-    The JSON text is parsed once per row."""
-    p = P.parse_payload("params")
-    df = events.withColumn("_p", p)
-    ok = P.payload_is_object(F.col("params"), F.col("_p"))
-    uid = F.col("_p.user_id")
-    vid = F.col("_p.video_id")
-    pct = F.col("_p.percentage_watched")
+    The JSON text is parsed once per row: the parsed payload comes out of a
+    generator, so later filters on its fields can't repeat the parse."""
+    df = events.select("*", F.explode(F.array(P.parse_payload("params"))).alias("_parsed"))
+    payload = P.payload_of(F.col("_parsed"))
+    params, uid, vid = F.col("params"), payload["user_id"], payload["video_id"]
     df = df.select(
         *events.columns,
-        ok.alias("_object_ok"),
-        P.scalar_text(uid, ok).alias("user_id"),
-        P.scalar_text(vid, ok).alias("video_id"),
-        P.percentage_value(pct, ok).alias("percentage_watched"),
-        P.is_json_string(uid, ok).alias("_user_is_text"),
-        P.is_json_string(vid, ok).alias("_video_is_text"),
+        payload.isNotNull().alias("_object_ok"),
+        P.scalar_text(uid, params, "user_id").alias("user_id"),
+        P.scalar_text(vid, params, "video_id").alias("video_id"),
+        P.percentage_value(payload["percentage_watched"]).alias("percentage_watched"),
+        P.is_json_string(uid).alias("_user_is_text"),
+        P.is_json_string(vid).alias("_video_is_text"),
     )
     return df.withColumn("valid_watch", P.valid_watch(F.col("event"), F.col("percentage_watched")))
 

@@ -27,9 +27,11 @@ PAYLOAD = T.StructType(
         T.StructField("user_id", T.VariantType()),
         T.StructField("video_id", T.VariantType()),
         T.StructField("percentage_watched", T.VariantType()),
-        T.StructField("_corrupt_record", T.StringType()),
+        T.StructField("_end", T.BooleanType()),
     ]
 )
+# A payload followed by a mark that shows where its text ended.
+PAYLOAD_ITEMS = T.ArrayType(PAYLOAD)
 
 METADATA = T.ArrayType(
     T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())])
