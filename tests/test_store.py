@@ -30,3 +30,24 @@ def test_tags_mark_finished_runs(spark, folder):
     path = f"{folder}/tagged"
     store.replace_table(spark.range(1), path, tag="batch0")
     assert store.has_tag(spark, path, "batch0") and not store.has_tag(spark, path, "batch1")
+
+
+def test_versions_and_segments_stay_bounded(spark, folder, monkeypatch):
+    path = f"{folder}/b"
+    for i in range(8):
+        store.replace_table(spark.range(i, i + 1), path)
+        assert len(store.segments(spark, path)) <= store.KEPT_VERSIONS
+    monkeypatch.setattr(store, "FOLD_AFTER", 3)
+    for i in range(10, 20):
+        store.append_table(spark.range(i, i + 1), path)
+    assert len(store._live_segments(spark, path)) <= 4
+    assert sorted(r.id for r in store.read_table(spark, path).collect()) == [7, *range(10, 20)]
+
+
+def test_versions_of_another_process_stay(spark, folder):
+    path = f"{folder}/o"
+    store.replace_table(spark.range(1), path)
+    store._own_segments.clear()  # as seen by a new process
+    for _ in range(6):
+        store.replace_table(spark.range(2), path)
+    assert store.segments(spark, path)[0].number == 1

@@ -29,9 +29,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from vidpulse.session import new_run_folder
+
 _SEGMENT = re.compile(r"^(\d{8})\.(base|append)(?:\.([A-Za-z0-9_\-]+))?$")
 _SCHEMA_FILE = "_schema.json"
 
+# Newest full versions of a table that stay readable.
+KEPT_VERSIONS = 3
+# Appended segments after which a table is written as one version again.
+FOLD_AFTER = 24
+# Segments written by this process.
+_own_segments: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -133,9 +142,25 @@ def _write_segment(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(seg_path)
+    _own_segments.add(seg_path)
+    if kind == "base":
+        _remove_superseded(spark, path)
     return seg_path
 
 
+def _remove_superseded(spark: SparkSession, path: str) -> None:
+    """Removes this process's own segments that are older than the versions to keep."""
+    found = segments(spark, path)
+    versions = [s.number for s in found if s.committed and s.kind == "base"]
+    if len(versions) <= KEPT_VERSIONS:
+        return
+    for s in found:
+        if s.number < versions[-KEPT_VERSIONS] and s.path in _own_segments:
+            fs, jpath = _hadoop_path(spark, s.path)
+            fs.delete(jpath, True)
+            _own_segments.discard(s.path)
+
+
 def replace_table(
     df: DataFrame,
     path: str,
@@ -161,8 +186,12 @@ def append_table(
 
     Appending to a folder with no version yet starts the table."""
     spark = df.sparkSession
-    kind = "append" if table_exists(spark, path) else "base"
-    return _write_segment(df, path, kind, tag, partition_by)
+    live = _live_segments(spark, path)
+    written = _write_segment(df, path, "append" if live else "base", tag, partition_by)
+    if len(live) >= FOLD_AFTER:
+        # The tag goes along, so a retried batch still finds itself done.
+        _write_segment(read_table(spark, path), path, "base", tag, partition_by)
+    return written
 
 
 def _read_segment(spark: SparkSession, seg: Segment) -> DataFrame:
@@ -196,3 +225,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return read_table(spark, path) if table_exists(spark, path) else None
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet in the shared working folder and read again.
+
+    Later steps start from the files, so a lost executor does not undo them, and
+    the planner knows their true size."""
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
