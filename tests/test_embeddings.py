@@ -53,8 +53,8 @@ def test_cycle_never_resends_and_indexes_new_rows(spark, inputs, folder):
 
 def test_generate_embeddings_is_deterministic(spark, inputs):
     objects, _ = inputs
-    a = E.generate_embeddings(objects.limit(5), ContentHashEncoder(), partitions=3).orderBy("uri", "ml_generate_embedding_start_sec").collect()
-    b = E.generate_embeddings(objects.limit(5), ContentHashEncoder(), partitions=2).orderBy("uri", "ml_generate_embedding_start_sec").collect()
+    a = E.generate_embeddings(objects.limit(5).repartition(3), ContentHashEncoder()).orderBy("uri", "ml_generate_embedding_start_sec").collect()
+    b = E.generate_embeddings(objects.limit(5).repartition(2), ContentHashEncoder()).orderBy("uri", "ml_generate_embedding_start_sec").collect()
     assert [r.ml_generate_embedding_result for r in a] == [r.ml_generate_embedding_result for r in b]
 
 
@@ -91,3 +91,32 @@ def test_object_files_with_metadata(spark, folder):
     assert {u.rsplit("/", 1)[-1]: r.size for u, r in rows.items()} == {"a.mp4": 5, "b.mp4": 10}
     assert rows[a_uri].metadata[0].value == "7"
     assert all(r.metadata is None for u, r in rows.items() if u != a_uri)
+
+
+def test_rows_of_a_stopped_run_are_indexed_by_the_next(spark, inputs, folder, monkeypatch):
+    objects, embedded = inputs
+    store.replace_table(embedded, J.table_in(folder, J.VIDEO_EMBEDDINGS))
+    store.replace_table(E.rebuild_video_index(embedded), J.table_in(folder, J.VIDEO_INDEX))
+    with monkeypatch.context() as m:
+        m.setattr(E, "missing_index_rows", lambda *_: 1 / 0)  # stops between the two writes
+        with pytest.raises(ZeroDivisionError):
+            J.embedding_cycle(spark, objects, folder, ContentHashEncoder(), limit=15)
+    J.embedding_cycle(spark, objects, folder, ContentHashEncoder(), limit=15)
+    valid = E.index_rows(store.read_table(spark, J.table_in(folder, J.VIDEO_EMBEDDINGS))).where("uri IS NOT NULL")
+    index = store.read_table(spark, J.table_in(folder, J.VIDEO_INDEX))
+    assert valid.join(index, "uri", "left_anti").count() == 0
+    assert index.where("uri IS NULL").count() == E.index_rows(embedded).where("uri IS NULL").count()
+
+
+def test_only_one_run_at_a_time(spark, folder, monkeypatch):
+    lock = f"{folder}/x.lock"
+    with J.single_run(spark, lock):
+        with pytest.raises(RuntimeError):
+            with J.single_run(spark, lock):
+                pass
+        monkeypatch.setattr(J, "LOCK_DEAD", -1)  # as if the holder had died
+        with J.single_run(spark, lock):
+            pass
+    monkeypatch.undo()
+    with J.single_run(spark, lock):
+        pass

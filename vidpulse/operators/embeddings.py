@@ -20,35 +20,29 @@ INDEX_COLUMNS = ["uri", "post_id", "timestamp", "canister_id", "embedding"]
 BATCH_LIMIT = 10_000
 
 
-def generate_embeddings(
-    objects: DataFrame,
-    encoder: VideoEncoder,
-    interval_seconds: int = SEGMENT_SECONDS,
-    partitions: int | None = None,
-) -> DataFrame:
+def generate_embeddings(objects: DataFrame, encoder: VideoEncoder, interval_seconds: int = SEGMENT_SECONDS) -> DataFrame:
     """Runs ``encoder`` over objects (uri, metadata, content) in Spark tasks,
     one output row per segment, with the object's uri and metadata unchanged.
 
-    Rows reach Python in Arrow batches (``mapInPandas``); object bytes are
-    large, so size ``spark.sql.execution.arrow.maxRecordsPerBatch`` to what a
-    worker can hold. ``partitions`` spreads the objects over that many tasks
-    first, which matters after a limit, whose output sits in one partition."""
+    Objects are encoded where they are read, without moving their bytes, and
+    each one's rows leave the worker before the next is encoded. A worker holds
+    one Arrow batch of objects, whose bytes
+    ``spark.sql.execution.arrow.maxBytesPerBatch`` bounds."""
     src = objects.select("uri", "metadata", "content")
     # Ship the encoder's code with the job, so tasks need not import its module.
     cloudpickle.register_pickle_by_value(sys.modules[type(encoder).__module__])
-    if partitions:
-        src = src.repartition(partitions)
 
     def encode_batches(batches):
         import pandas as pd
 
         for pdf in batches:
-            rows = []
             for uri, metadata, content in zip(pdf["uri"], pdf["metadata"], pdf["content"]):
                 entries = None if metadata is None else [dict(e) if e is not None else None for e in metadata]
-                for seg in encoder.encode(uri, entries, content, interval_seconds):
-                    rows.append((uri, entries, seg.vector, seg.status, int(seg.start_sec), int(seg.end_sec)))
-            yield pd.DataFrame(rows, columns=EMBEDDING_COLUMNS)
+                rows = [
+                    (uri, entries, seg.vector, seg.status, int(seg.start_sec), int(seg.end_sec))
+                    for seg in encoder.encode(uri, entries, content, interval_seconds)
+                ]
+                yield pd.DataFrame(rows, columns=EMBEDDING_COLUMNS)
 
     return src.mapInPandas(encode_batches, schema=schemas.VIDEO_EMBEDDINGS)
 
@@ -69,7 +63,6 @@ def embed_new_objects(
     encoder: VideoEncoder,
     limit: int | None = BATCH_LIMIT,
     interval_seconds: int = SEGMENT_SECONDS,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Embedding rows for the next batch of unembedded objects.
 
@@ -81,9 +74,7 @@ def embed_new_objects(
     if limit is not None:
         batch = F.broadcast(batch)
     chosen = objects_with_content.join(batch, "uri", "left_semi")
-    if partitions is None:
-        partitions = chosen.sparkSession.sparkContext.defaultParallelism
-    return generate_embeddings(chosen, encoder, interval_seconds, partitions)
+    return generate_embeddings(chosen, encoder, interval_seconds)
 
 
 def rejection_reason(dim: int = EMBEDDING_DIM) -> F.Column:
@@ -138,6 +129,17 @@ def merge_video_index(index: DataFrame, embedded: DataFrame, dim: int = EMBEDDIN
     return insert_new(index.select(*INDEX_COLUMNS), index_rows(embedded, dim), "uri")
 
 
+def missing_index_rows(index: DataFrame, embedded: DataFrame) -> DataFrame:
+    """Valid rows of uris that the index lacks, from the whole embeddings table.
+
+    The uris are compared first, so only the vectors of new ones are read into
+    the join. Rows with a NULL uri are left out, since every run would add them
+    again."""
+    uris = embedded.where(rejection_reason().isNull() & F.col("uri").isNotNull()).select("uri").distinct()
+    fresh = uris.join(index.select("uri"), "uri", "left_anti")
+    return index_rows(embedded.join(fresh, "uri", "left_semi"))
+
+
 def unembedded_objects(objects: DataFrame, embedded: DataFrame) -> DataFrame:
     """The embedding backlog: objects whose uri equals no non-NULL uri of the
     embeddings, whatever the state of those rows. No cap."""

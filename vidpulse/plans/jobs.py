@@ -8,11 +8,16 @@ rerun gives the same result as an uninterrupted run.
 
 from __future__ import annotations
 
+import hashlib
+import threading
 import time
 import uuid
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +26,8 @@ from vidpulse.operators import embeddings as E
 from vidpulse.operators import events as EV
 from vidpulse.operators import popularity as POP
 from vidpulse.operators import users as U
-from vidpulse.sources import store
+from vidpulse.session import work_root
+from vidpulse.sources import schemas, store
 
 EVENT_COUNTS = "daily_event_counts"
 USER_FACTS = "user_base_facts"
@@ -78,7 +84,8 @@ def refresh_user_facts(spark: SparkSession, snapshots: DataFrame, folder: str, a
     if not store.table_exists(spark, path):
         store.replace_table(clustered_by_user(U.build_user_facts(snapshots)), path)
         return False
-    merged = U.merge_user_facts(store.read_table(spark, path), snapshots, as_of)
+    recent = store.written(U.recent_user_facts(snapshots, as_of), "recent-user-facts")
+    merged = U.replace_user_facts(store.read_table(spark, path), recent)
     store.replace_table(clustered_by_user(merged), path)
     return True
 
@@ -142,24 +149,58 @@ def popularity_union(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------------- embeddings
 
 
+# A running job renews its lock this often; one not renewed for ``LOCK_DEAD``
+# seconds belongs to a run that died.
+LOCK_RENEWAL = 30
+LOCK_DEAD = 600
+
+
+def lock_of(spark: SparkSession, table: str) -> str:
+    """The lock file of a table that jobs only read in place, kept in the shared
+    working folder."""
+    return f"{work_root(spark)}/vidpulse-locks/{hashlib.sha256(table.rstrip('/').encode()).hexdigest()[:32]}.lock"
+
+
 @contextmanager
-def single_run(spark: SparkSession, folder: str, job: str, stale_after_seconds: int = 6 * 3600):
-    """Allows one run of ``job`` at a time over ``folder``: a lock file made
-    atomically, removed by the run that made it. A lock older than
-    ``stale_after_seconds`` (left by a run that died) is taken over."""
-    lock = f"{folder.rstrip('/')}/_{job}.lock"
-    fs, jpath = store._hadoop_path(spark, lock)
+def single_run(spark: SparkSession, lock: str) -> Iterator[None]:
+    """Allows one run at a time among those that name the file ``lock``.
+
+    The file is made atomically, renewed while the run works, however long it
+    takes, and removed by the run that made it. A lock that is no longer
+    renewed is renamed before a new one is made; only one of several takers can
+    rename it, and the others are refused."""
+    fs, path = store._hadoop_path(spark, lock)
     token = uuid.uuid4().hex
-    if not fs.createNewFile(jpath):
-        age = time.time() - fs.getFileStatus(jpath).getModificationTime() / 1000.0
-        if age < stale_after_seconds:
-            raise RuntimeError(f"another {job} run holds {lock}")
+
+    def taken() -> bool:
+        try:
+            return not fs.createNewFile(path)
+        except Py4JJavaError:  # made by another run in between
+            return True
+
+    if taken():
+        dead = False
+        if fs.exists(path):
+            age = time.time() - fs.getFileStatus(path).getModificationTime() / 1000.0
+            dead = age > LOCK_DEAD and fs.rename(path, store._hadoop_path(spark, f"{lock}.{token}")[1])
+        if not dead or taken():
+            raise RuntimeError(f"another run holds {lock}")
     store._write_text(spark, lock, token)
+    over = threading.Event()
+
+    def renew() -> None:
+        while not over.wait(LOCK_RENEWAL):
+            fs.setTimes(path, int(time.time() * 1000), -1)
+
+    renewal = threading.Thread(target=renew, daemon=True)
+    renewal.start()
     try:
         yield
     finally:
+        over.set()
+        renewal.join()
         if store._read_text(spark, lock) == token:
-            fs.delete(jpath, False)
+            fs.delete(path, False)
 
 
 def embedding_cycle(
@@ -168,23 +209,31 @@ def embedding_cycle(
     folder: str,
     encoder: VideoEncoder,
     limit: int | None = E.BATCH_LIMIT,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """The hourly embedding job: embed the next batch of unembedded objects
-    and append the rows to the embeddings table, then add the newly valid
-    rows of unseen uris to the video index. Returns the rows appended to the
-    embeddings table."""
+    and append the rows to the embeddings table, then add all valid rows of
+    unseen uris to the video index. Returns the rows appended to the
+    embeddings table.
+
+    The index takes what it lacks from the whole embeddings table, so rows that
+    a stopped run embedded but did not index enter with the next run.
+    ``earlier`` holds embeddings kept outside the table."""
     emb_path = table_in(folder, VIDEO_EMBEDDINGS)
     idx_path = table_in(folder, VIDEO_INDEX)
-    with single_run(spark, folder, "embedding_cycle"):
-        embedded = store.read_table(spark, emb_path)
-        new_rows = E.embed_new_objects(embedded, objects_with_content, encoder, limit)
-        seg = store.append_table(new_rows, emb_path)
-        appended = store.read_segment(spark, seg)
+
+    def embedded() -> DataFrame:
+        own = store.read_table_or_none(spark, emb_path)
+        parts = [p.select(*E.EMBEDDING_COLUMNS) for p in (earlier, own) if p is not None]
+        return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schemas.VIDEO_EMBEDDINGS)
+
+    with single_run(spark, f"{emb_path}/_embedding.lock"):
+        new_rows = E.embed_new_objects(embedded(), objects_with_content, encoder, limit)
+        appended = store.read_segment(spark, store.append_table(new_rows, emb_path))
         index = store.read_table_or_none(spark, idx_path)
         if index is None:
-            store.replace_table(E.rebuild_video_index(store.read_table(spark, emb_path)), idx_path)
+            store.replace_table(E.rebuild_video_index(embedded()), idx_path)
         else:
             # An insert-only merge adds rows and changes none, so it is an append.
-            seen = index.select("uri").where(F.col("uri").isNotNull()).distinct()
-            store.append_table(E.index_rows(appended).join(seen, "uri", "left_anti"), idx_path)
+            store.append_table(E.missing_index_rows(index, embedded()), idx_path)
         return appended

@@ -612,6 +612,33 @@ SELECT uri, generation, content_type, size, md5_hash, updated, NULL, NULL, NULL
 FROM video_objects WHERE metadata IS NULL OR len(metadata) = 0
 """
 
+# The stored index holds the valid first segments before the merge.
+VIDEO_INDEX_MERGE = """
+WITH q AS (
+  SELECT uri, metadata, ml_generate_embedding_result AS embedding, ml_generate_embedding_start_sec AS start_sec
+  FROM video_embeddings
+  WHERE ml_generate_embedding_result IS NOT NULL
+    AND len(ml_generate_embedding_result) = 1408
+    AND metadata IS NOT NULL
+    AND len(list_filter(metadata, lambda e: e.name = 'post_id')) > 0
+    AND len(list_filter(metadata, lambda e: e.name = 'timestamp')) > 0
+    AND len(list_filter(metadata, lambda e: e.name = 'canister_id')) > 0
+), rows AS (
+  SELECT uri,
+         list_filter(metadata, lambda e: e.name = 'post_id')[1].value AS post_id,
+         list_filter(metadata, lambda e: e.name = 'timestamp')[1].value AS "timestamp",
+         list_filter(metadata, lambda e: e.name = 'canister_id')[1].value AS canister_id,
+         embedding, start_sec
+  FROM q
+), t AS (
+  SELECT uri, post_id, "timestamp", canister_id, embedding FROM rows WHERE start_sec = 0
+)
+SELECT * FROM t
+UNION ALL
+SELECT uri, post_id, "timestamp", canister_id, embedding FROM rows
+WHERE uri IS NULL OR uri NOT IN (SELECT uri FROM t WHERE uri IS NOT NULL)
+"""
+
 # Query name -> the SQL stating its result.
 BY_QUERY = {
     "event_log_parse": EVENT_LOG_PARSE,
@@ -644,6 +671,7 @@ BY_QUERY = {
     "orphan_engagements": ORPHAN_ENGAGEMENTS,
     "user_snapshot_quarantine": USER_SNAPSHOT_QUARANTINE,
     "embedding_validation": EMBEDDING_VALIDATION,
+    "video_index_merge": VIDEO_INDEX_MERGE,
     "video_index_rebuild": VIDEO_INDEX_REBUILD,
     "unembedded_objects": UNEMBEDDED_OBJECTS,
     "object_inventory": OBJECT_INVENTORY,

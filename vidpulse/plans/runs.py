@@ -196,8 +196,8 @@ def event_log_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_event_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows the incremental relation merge at the previous run never reads."""
     events = _events(spark, source_dir)
-    stored = R.build_relation(_arrived_before(events, PREVIOUS_RUN))
-    cursor = cursor_micros(stored, "last_watched_timestamp")
+    watches = EV.engagement_rows(_arrived_before(events, PREVIOUS_RUN)).where(F.col("valid_watch"))
+    cursor = cursor_micros(watches, "timestamp")
     return R.late_events(events, cursor, PREVIOUS_RUN)
 
 
@@ -338,40 +338,33 @@ def user_facts_daily_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- embeddings
 
 
-def _stored_embeddings(spark: SparkSession, source_dir: str, folder: str) -> str:
-    path = J.table_in(folder, J.VIDEO_EMBEDDINGS)
-    store.replace_table(_embeddings(spark, source_dir), path)
-    return path
-
-
 def generate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Embeds every stored object, spread over the cluster's task slots."""
-    objects = _objects(spark, source_dir, with_content=True)
-    return E.generate_embeddings(
-        objects, ContentHashEncoder(), partitions=spark.sparkContext.defaultParallelism
-    )
+    """Embeds every stored object."""
+    return E.generate_embeddings(_objects(spark, source_dir, with_content=True), ContentHashEncoder())
 
 
 def embed_new_objects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Embeds the next batch of unembedded objects and appends the rows to the
-    stored embeddings; returns the appended rows."""
-    folder = new_run_folder(spark, "embed-new")
-    path = _stored_embeddings(spark, source_dir, folder)
-    with J.single_run(spark, folder, "embed_new_objects"):
+    embeddings table; returns the appended rows.
+
+    The embeddings of the source folder are read where they lie; only the new
+    rows are written. Runs over one source folder exclude each other."""
+    path = J.table_in(new_run_folder(spark, "embed-new"), J.VIDEO_EMBEDDINGS)
+    stored = TB.table_path(source_dir, TB.VIDEO_EMBEDDINGS)
+    with J.single_run(spark, J.lock_of(spark, stored)):
         rows = E.embed_new_objects(
-            store.read_table(spark, path), _objects(spark, source_dir, with_content=True), ContentHashEncoder()
+            _embeddings(spark, source_dir), _objects(spark, source_dir, with_content=True), ContentHashEncoder()
         )
-        seg = store.append_table(rows, path)
-    return store.read_segment(spark, seg)
+        return store.read_segment(spark, store.append_table(rows, path))
 
 
 def embedding_hourly_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
     """One hourly cycle over the stored embeddings and an index rebuilt from
     them; returns the video index after the cycle."""
     folder = new_run_folder(spark, "embedding-cycle")
-    path = _stored_embeddings(spark, source_dir, folder)
-    store.replace_table(E.rebuild_video_index(store.read_table(spark, path)), J.table_in(folder, J.VIDEO_INDEX))
-    J.embedding_cycle(spark, _objects(spark, source_dir, with_content=True), folder, ContentHashEncoder())
+    stored = _embeddings(spark, source_dir)
+    store.replace_table(E.rebuild_video_index(stored), J.table_in(folder, J.VIDEO_INDEX))
+    J.embedding_cycle(spark, _objects(spark, source_dir, with_content=True), folder, ContentHashEncoder(), earlier=stored)
     return store.read_table(spark, J.table_in(folder, J.VIDEO_INDEX))
 
 
@@ -382,6 +375,16 @@ def embedding_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read_table(spark, path)
 
 
+def video_index_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The insert-only merge of all stored embeddings into an index that holds
+    the valid first segments so far."""
+    path = J.table_in(new_run_folder(spark, "index-merge"), J.VIDEO_INDEX)
+    embedded = _embeddings(spark, source_dir)
+    store.replace_table(E.index_rows(embedded.where(F.col("ml_generate_embedding_start_sec") == 0)), path)
+    store.replace_table(E.merge_video_index(store.read_table(spark, path), embedded), path)
+    return store.read_table(spark, path)
+
+
 def video_index_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "index-rebuild")
     path = J.table_in(folder, J.VIDEO_INDEX)
