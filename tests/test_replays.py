@@ -116,12 +116,14 @@ def loop_quality(spark, events, folder):
     return store.read_table(spark, ENG.table_in(folder, ENG.QUALITY))
 
 
-@pytest.mark.parametrize("source", ["made_up", "sample"])
+@pytest.mark.parametrize("source", ["made_up", "no_watch_first", "sample"])
 def test_engagement_replay_equals_daily_cycles(spark, folder, source):
     from vidpulse.operators.replay import replay_engagement_quality
 
     if source == "made_up":
         events = made_up_log(spark)
+    elif source == "no_watch_first":  # a day with a like alone before the rest
+        events = made_up_log(spark).union(frame(spark, [like("a", "v1", -DAY)]))
     else:
         events = TB.read_app_events(spark, f"{data_dir()}/odd/app_events.parquet")
         events = events.where(F.col("arrived_at") >= ts_lit(datetime(2024, 12, 9, tzinfo=timezone.utc)))

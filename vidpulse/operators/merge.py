@@ -13,12 +13,10 @@ as two joins against the delta's keys instead of one full outer join:
 - the delta is joined to the few target rows that share its keys
   (``left_semi`` then ``left``) to compute updates and inserts.
 
-When the delta is small, which is the normal case for a frequent refresh,
-adaptive execution turns the joins against the delta's keys into broadcast
-joins at run time from the measured shuffle size, so the large target is only
-scanned, never shuffled. A large delta falls back to sort-merge joins. The
-delta is used more than once, so callers should materialize it first
-(``checkpoint``) when it is expensive to compute.
+The delta is used more than once, so callers write it first (``store.written``).
+Its size is then known when the merge is planned: a delta below Spark's
+broadcast threshold, the normal case for a frequent refresh, is broadcast and
+the large target is only scanned. A larger one falls back to sort-merge joins.
 """
 
 from __future__ import annotations

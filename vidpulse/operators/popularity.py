@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from vidpulse.functions import stats as S
 from vidpulse.functions.dates import ts_lit
 from vidpulse.session import as_utc
+from vidpulse.sources.store import written
 
 GLOBAL_SHIFTED_COLUMNS = ["video_id", "normalized_like_perc_p", "normalized_watch_perc_p", "global_popularity_score"]
 GLOBAL_PLAIN_COLUMNS = ["video_id", "normalized_like_perc", "normalized_watch_perc", "global_popularity_score"]
@@ -100,13 +101,16 @@ def local_popularity(relation: DataFrame, user_facts: DataFrame, as_of: datetime
         "user_id", "video_id", "liked", "mean_percentage_watched"
     )
     with_region = kept.join(viewer_regions(user_facts), "user_id", "left")
-    per = _per_video(with_region, ["video_id", "region"])
+    # Written once: both uses read it back, and the regions' true size is known,
+    # so they are broadcast instead of gathering each region's videos in one task.
+    per = written(_per_video(with_region, ["video_id", "region"]), "regional-videos")
     region_stats = per.groupBy("region").agg(
         F.avg("like").alias("m_like"),
         F.stddev_samp("like").alias("s_like"),
         F.avg("watch").alias("m_watch"),
         F.stddev_samp("watch").alias("s_watch"),
     ).withColumnRenamed("region", "r_region")
+    region_stats = written(region_stats, "regions")
     joined = per.join(region_stats, per["region"].eqNullSafe(region_stats["r_region"]))
 
     def fallback(sd):

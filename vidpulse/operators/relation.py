@@ -178,20 +178,15 @@ def relation_batches_by_arrival_day(events: DataFrame) -> DataFrame:
     The cursor before a day is the running maximum of valid-watch timestamps
     over earlier arrival days, a window over one row per day."""
     parsed = engagement_rows(events).withColumn("_arrival_day", utc_date(F.col("arrived_at")))
-    watch_max = (
-        parsed.where(F.col("valid_watch"))
-        .groupBy("_arrival_day")
-        .agg(F.max("timestamp").alias("_day_max"))
-    )
-    days = parsed.select("_arrival_day").distinct()
+    days = parsed.groupBy("_arrival_day").agg(F.max(F.when(F.col("valid_watch"), F.col("timestamp"))).alias("_day_max"))
     ordered = Window.orderBy("_arrival_day").rowsBetween(Window.unboundedPreceding, -1)
-    cursors = (
-        days.join(watch_max, "_arrival_day", "left")
-        .withColumn("_cursor", F.max("_day_max").over(ordered))
-        .withColumn("_first", F.row_number().over(Window.orderBy("_arrival_day")) == 1)
-        .select("_arrival_day", "_cursor", "_first")
+    cursors = days.select(
+        "_arrival_day",
+        F.max("_day_max").over(ordered).alias("_cursor"),
+        (F.row_number().over(Window.orderBy("_arrival_day")) == 1).alias("_first"),
     )
-    read = parsed.join(cursors, "_arrival_day").where(
+    # One row per calendar day, so the log is not shuffled by day.
+    read = parsed.join(F.broadcast(cursors), "_arrival_day").where(
         F.col("_first") | F.col("_cursor").isNull() | (F.col("timestamp") > F.col("_cursor"))
     )
     flagged = _engagement_flags_with_day(read)
@@ -223,9 +218,9 @@ def orphan_engagements(events: DataFrame) -> DataFrame:
 
     The watched pairs are deduplicated before the anti join, so the join's
     right side is one row per pair."""
-    parsed = engagement_rows(events)
-    watched = parsed.where(F.col("valid_watch")).select(*KEYS).distinct()
-    engaged = parsed.where(F.col("event").isin(P.LIKE_EVENT, P.SHARE_EVENT))
+    watches = events.where(F.col("event") == P.WATCH_EVENT)
+    watched = engagement_rows(watches).where(F.col("valid_watch")).select(*KEYS).distinct()
+    engaged = engagement_rows(events.where(F.col("event").isin(P.LIKE_EVENT, P.SHARE_EVENT)))
     return engaged.join(watched, KEYS, "left_anti").select(
         "event", "timestamp", "arrived_at", "user_id", "video_id"
     )

@@ -40,6 +40,7 @@ from vidpulse.functions import stats as S
 from vidpulse.operators import quality as Q
 from vidpulse.functions.dates import utc_date
 from vidpulse.operators.relation import relation_batches_by_arrival_day
+from vidpulse.sources.store import written
 
 DAY = "_arrival_day"
 
@@ -138,10 +139,13 @@ _GLOBAL_FIELDS = (
 )
 
 
-def global_stats_by_day(videos: DataFrame) -> DataFrame:
+def global_stats_by_day(videos: DataFrame, first_day) -> DataFrame:
     """The one-row global statistics after each arrival day: the first day's
     build, then each day's statistics of the videos it touched, folded in day
-    order as the merge does (coalescing to the old value, impressions added)."""
+    order as the merge does (coalescing to the old value, impressions added).
+
+    When ``first_day``, the log's first arrival day, touched no video, its build
+    has only NULLs, and means and deviations stay NULL from then on."""
     aggs = []
     for name, rate in _GLOBAL_FIELDS:
         aggs += [
@@ -155,6 +159,8 @@ def global_stats_by_day(videos: DataFrame) -> DataFrame:
     )
     fields = [DAY] + [c for c in per_day.columns if c != DAY]
     days = per_day.agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("days"))
+    empty = F.struct(F.lit(first_day).alias(DAY), *[F.lit(None).cast(per_day.schema[c].dataType).alias(c) for c in fields[1:]])
+    days = days.select(F.when(F.try_element_at("days", F.lit(1))[DAY] == F.lit(first_day), F.col("days")).otherwise(F.concat(F.array(empty), "days")).alias("days"))
 
     def fold(acc, x):
         t = acc["cur"]
@@ -251,9 +257,8 @@ def quality_after_replay(videos: DataFrame, globals_by_day: DataFrame, first_day
 def replay_engagement_quality(events: DataFrame) -> DataFrame:
     """The quality table after replaying the incremental chain once per UTC
     arrival day, drift included."""
-    touched = touched_relation(events)
-    users = user_means_by_day(touched)
-    videos = video_stats_by_day(touched, users)
-    globals_by_day = global_stats_by_day(videos)
     first = events.select(utc_date(F.min(F.col("arrived_at"))).alias("d")).first()["d"]
-    return quality_after_replay(videos, globals_by_day, first)
+    # Both are read several times; written once, the log is scanned only for them.
+    touched = written(touched_relation(events), "touched-pairs")
+    videos = written(video_stats_by_day(touched, user_means_by_day(touched)), "touched-videos")
+    return quality_after_replay(videos, global_stats_by_day(videos, first), first)

@@ -10,9 +10,10 @@ replaces the table atomically (see ``sources.store``), so a job stopped
 midway leaves each table either fully updated or as it was, and rerunning
 the stopped steps completes the cycle with the same result.
 
-Merge deltas are read more than once by the merge's joins, so they are
-checkpointed to the shared checkpoint folder first; they are the small side
-of a refresh.
+Merge deltas are written to the shared working folder first. They are read more
+than once, and only a written table has a size that the planner knows: a small
+delta is then broadcast from the start, and the stored table is scanned without
+a shuffle.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from vidpulse.operators import metrics as M
 from vidpulse.operators import quality as Q
 from vidpulse.operators import relation as R
 from vidpulse.operators.merge import cursor_micros, newer_than
-from vidpulse.sources.store import read_table, replace_table, table_exists
+from vidpulse.sources.store import read_table, replace_table, table_exists, written
 
 RELATION = "user_video_relation"
 USER_METRICS = "user_video_metrics"
@@ -39,10 +40,6 @@ def table_in(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
 # ----------------------------------------------------------------- refresh steps
 
 
@@ -54,7 +51,7 @@ def refresh_relation(spark: SparkSession, events: DataFrame, folder: str) -> boo
         return False
     target = read_table(spark, path)
     cursor = cursor_micros(target, "last_watched_timestamp")
-    source = _materialize(R.build_relation(newer_than(events, "timestamp", cursor)))
+    source = written(R.build_relation(newer_than(events, "timestamp", cursor)), "relation-delta")
     replace_table(R.merge_relation_source(target, source), path)
     return True
 
@@ -67,7 +64,7 @@ def refresh_user_metrics(spark: SparkSession, folder: str) -> bool:
         return False
     target = read_table(spark, path)
     cursor = cursor_micros(target, "last_update_timestamp")
-    source = _materialize(M.build_user_metrics(newer_than(relation, "last_watched_timestamp", cursor)))
+    source = written(M.build_user_metrics(newer_than(relation, "last_watched_timestamp", cursor)), "metrics-delta")
     replace_table(M.merge_user_metrics(target, source), path)
     return True
 
@@ -81,7 +78,9 @@ def refresh_video_stats(spark: SparkSession, folder: str) -> bool:
         return False
     target = read_table(spark, path)
     cursor = cursor_micros(target, "last_update_timestamp")
-    source = _materialize(M.build_video_stats(newer_than(relation, "last_watched_timestamp", cursor), users))
+    newer = written(newer_than(relation, "last_watched_timestamp", cursor), "watched-delta")
+    viewers = written(newer.select("user_id").distinct(), "viewers-delta")
+    source = written(M.build_video_stats(newer, users.join(viewers, "user_id", "left_semi")), "videos-delta")
     replace_table(M.merge_video_stats(target, source), path)
     return True
 
@@ -107,7 +106,7 @@ def refresh_quality(spark: SparkSession, folder: str) -> bool:
         return False
     target = read_table(spark, path)
     cursor = cursor_micros(target, "last_update_timestamp")
-    changed = _materialize(newer_than(videos, "last_update_timestamp", cursor))
+    changed = written(newer_than(videos, "last_update_timestamp", cursor), "changed-videos")
     replace_table(Q.merge_quality(target, changed, global_stats), path)
     return True
 
