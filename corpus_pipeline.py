@@ -8,6 +8,7 @@ last keep the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vidpulse.llm import packing, quality_rules, simhash, stream_dedup, suffix_dedup
 from vidpulse.llm.batches import written
@@ -32,7 +33,7 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts out long passages that an earlier document holds too."""
-    return suffix_dedup.without_repeats(docs)
+    return suffix_dedup.without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
