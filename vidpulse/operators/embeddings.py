@@ -77,6 +77,16 @@ def embed_new_objects(
     return generate_embeddings(chosen, encoder, interval_seconds)
 
 
+def reembed_failed(
+    embedded: DataFrame, objects_with_content: DataFrame, encoder: VideoEncoder, interval_seconds: int = SEGMENT_SECONDS
+) -> DataFrame:
+    """New embedding rows for every stored object with a failed segment: one
+    whose vector is NULL or not ``EMBEDDING_DIM`` long."""
+    vector = F.col("ml_generate_embedding_result")
+    failed = embedded.where(vector.isNull() | (F.size(vector) != EMBEDDING_DIM)).select("uri").distinct()
+    return generate_embeddings(objects_with_content.join(failed, "uri", "left_semi"), encoder, interval_seconds)
+
+
 def rejection_reason(dim: int = EMBEDDING_DIM) -> F.Column:
     """'vector' when the vector is NULL or not ``dim`` long; otherwise
     'metadata' when metadata is NULL or lacks post_id, timestamp or

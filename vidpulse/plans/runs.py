@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from vidpulse.functions.dates import ts_lit
 from vidpulse.functions.encoders import ContentHashEncoder
+from vidpulse.operators import audience as A
 from vidpulse.operators import embeddings as E
 from vidpulse.operators import events as EV
 from vidpulse.operators import popularity as POP
@@ -178,6 +179,36 @@ def relation_daily_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.replay_relation_by_arrival_day(_events(spark, source_dir))
 
 
+def relation_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far replaying the daily jobs ends up from a rebuild, per video."""
+    return A.quality_drift(engagement_daily_replay(spark, source_dir), engagement_rebuild_from_log(spark, source_dir))
+
+
+def user_activity_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.viewing_sessions(_events(spark, source_dir))
+
+
+def video_scores_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes quality scores by app identity; videos without one go to a
+    table of their own with the reason. Returns the published rows."""
+    folder = new_run_folder(spark, "publish-scores")
+    quality = engagement_rebuild_from_log(spark, source_dir)
+    found = store.written(A.app_identities(quality, _objects(spark, source_dir)), "identified-scores")
+    store.replace_table(found.where("reason IS NOT NULL"), J.table_in(folder, "unpublished_videos"))
+    store.replace_table(found.where("reason IS NULL").drop("reason"), J.table_in(folder, "published_video_scores"))
+    return store.read_table(spark, J.table_in(folder, "published_video_scores"))
+
+
+def user_feed_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replaces the table of each known user's best unwatched videos."""
+    folder = new_run_folder(spark, "feed")
+    ENG.rebuild_chain(spark, _events(spark, source_dir), folder)
+    read = lambda name: store.read_table(spark, ENG.table_in(folder, name))
+    path = J.table_in(folder, "feed_candidates")
+    store.replace_table(A.feed_candidates(read(ENG.QUALITY), read(ENG.RELATION), _snapshots(spark, source_dir)), path)
+    return store.read_table(spark, path)
+
+
 # ------------------------------------------------------------------- event log
 
 
@@ -368,6 +399,20 @@ def embedding_hourly_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read_table(spark, J.table_in(folder, J.VIDEO_INDEX))
 
 
+def reembed_failed_videos(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embeds videos with a failed segment again and replaces all their rows in
+    the embeddings table; returns the new rows."""
+    path = J.table_in(new_run_folder(spark, "reembed"), J.VIDEO_EMBEDDINGS)
+    stored = _embeddings(spark, source_dir)
+    with J.single_run(spark, J.lock_of(spark, TB.table_path(source_dir, TB.VIDEO_EMBEDDINGS))):
+        rows = store.written(
+            E.reembed_failed(stored, _objects(spark, source_dir, with_content=True), ContentHashEncoder()), "reembedded"
+        )
+        others = stored.join(rows.select("uri").distinct(), "uri", "left_anti").select(*stored.columns)
+        store.replace_table(others.unionByName(rows), path)
+    return rows
+
+
 def embedding_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "embedding-validation")
     path = J.table_in(folder, "embedding_rejects")
