@@ -16,6 +16,8 @@ from vidpulse.sources import schemas
 
 EMBEDDING_COLUMNS = [f.name for f in schemas.VIDEO_EMBEDDINGS.fields]
 INDEX_COLUMNS = ["uri", "post_id", "timestamp", "canister_id", "embedding"]
+# Settings under which a worker holds a few objects' bytes at a time.
+FEW_AT_A_TIME = {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}
 # Objects embedded per hourly run.
 BATCH_LIMIT = 10_000
 
@@ -26,8 +28,7 @@ def generate_embeddings(objects: DataFrame, encoder: VideoEncoder, interval_seco
 
     Objects are encoded where they are read, without moving their bytes, and
     each one's rows leave the worker before the next is encoded. A worker holds
-    one Arrow batch of objects, whose bytes
-    ``spark.sql.execution.arrow.maxBytesPerBatch`` bounds."""
+    one Arrow batch of objects; jobs write the result under ``FEW_AT_A_TIME``."""
     src = objects.select("uri", "metadata", "content")
     # Ship the encoder's code with the job, so tasks need not import its module.
     cloudpickle.register_pickle_by_value(sys.modules[type(encoder).__module__])

@@ -26,7 +26,7 @@ from vidpulse.operators import embeddings as E
 from vidpulse.operators import events as EV
 from vidpulse.operators import popularity as POP
 from vidpulse.operators import users as U
-from vidpulse.session import work_root
+from vidpulse.session import session_settings, work_root
 from vidpulse.sources import schemas, store
 
 EVENT_COUNTS = "daily_event_counts"
@@ -229,7 +229,8 @@ def embedding_cycle(
 
     with single_run(spark, f"{emb_path}/_embedding.lock"):
         new_rows = E.embed_new_objects(embedded(), objects_with_content, encoder, limit)
-        appended = store.read_segment(spark, store.append_table(new_rows, emb_path))
+        with session_settings(spark, E.FEW_AT_A_TIME):
+            appended = store.read_segment(spark, store.append_table(new_rows, emb_path))
         index = store.read_table_or_none(spark, idx_path)
         if index is None:
             store.replace_table(E.rebuild_video_index(embedded()), idx_path)

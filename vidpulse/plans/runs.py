@@ -31,7 +31,7 @@ from vidpulse.operators.merge import cursor_micros
 from vidpulse.operators.replay import replay_engagement_quality
 from vidpulse.plans import engagement as ENG
 from vidpulse.plans import jobs as J
-from vidpulse.session import new_run_folder, utc
+from vidpulse.session import new_run_folder, session_settings, utc
 from vidpulse.sources import store
 from vidpulse.sources import tables as TB
 
@@ -371,7 +371,10 @@ def user_facts_daily_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def generate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Embeds every stored object."""
-    return E.generate_embeddings(_objects(spark, source_dir, with_content=True), ContentHashEncoder())
+    with session_settings(spark, E.FEW_AT_A_TIME):
+        return store.written(
+            E.generate_embeddings(_objects(spark, source_dir, with_content=True), ContentHashEncoder()), "embeddings"
+        )
 
 
 def embed_new_objects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -382,7 +385,7 @@ def embed_new_objects(spark: SparkSession, source_dir: str) -> DataFrame:
     rows are written. Runs over one source folder exclude each other."""
     path = J.table_in(new_run_folder(spark, "embed-new"), J.VIDEO_EMBEDDINGS)
     stored = TB.table_path(source_dir, TB.VIDEO_EMBEDDINGS)
-    with J.single_run(spark, J.lock_of(spark, stored)):
+    with J.single_run(spark, J.lock_of(spark, stored)), session_settings(spark, E.FEW_AT_A_TIME):
         rows = E.embed_new_objects(
             _embeddings(spark, source_dir), _objects(spark, source_dir, with_content=True), ContentHashEncoder()
         )
@@ -404,7 +407,8 @@ def reembed_failed_videos(spark: SparkSession, source_dir: str) -> DataFrame:
     the embeddings table; returns the new rows."""
     path = J.table_in(new_run_folder(spark, "reembed"), J.VIDEO_EMBEDDINGS)
     stored = _embeddings(spark, source_dir)
-    with J.single_run(spark, J.lock_of(spark, TB.table_path(source_dir, TB.VIDEO_EMBEDDINGS))):
+    lock = J.lock_of(spark, TB.table_path(source_dir, TB.VIDEO_EMBEDDINGS))
+    with J.single_run(spark, lock), session_settings(spark, E.FEW_AT_A_TIME):
         rows = store.written(
             E.reembed_failed(stored, _objects(spark, source_dir, with_content=True), ContentHashEncoder()), "reembedded"
         )
