@@ -27,6 +27,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vidpulse.sources.store import written
+
 TARGET_PREFIX = "t__"
 _PRESENT = "t__present"
 
@@ -123,9 +125,13 @@ def upsert(
 
 def insert_new(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Adds the source rows whose key is NULL or not among the target's keys;
-    existing rows are never updated. Every source row of a new key enters."""
-    seen = target.select(key).where(F.col(key).isNotNull()).distinct()
-    fresh = source.join(seen, key, "left_anti")
+    existing rows are never updated. Every source row of a new key enters.
+
+    New keys are found first, from the keys alone. They are usually few, and the
+    rows they bring are then fetched without shuffling the others."""
+    keys = source.where(F.col(key).isNotNull()).select(key).distinct()
+    new = written(keys.join(target.select(key), key, "left_anti"), "new-keys")
+    fresh = source.join(new, key, "left_semi").unionByName(source.where(F.col(key).isNull()))
     return target.unionByName(fresh.select(*target.columns))
 
 

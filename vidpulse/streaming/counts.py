@@ -62,6 +62,8 @@ def run_event_counts(
             F.col("event").alias("event_name"),
             F.col("event_count"),
         )
+        # The merge reads the changes twice; the batch's state must be updated once.
+        changed = store.written(changed, "changed-counts")
         existing = store.read_table_or_none(spark, table)
         store.replace_table(upsert_counts(existing, changed), table, tag=tag)
 

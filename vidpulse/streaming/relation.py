@@ -28,7 +28,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, table: str, tag: str) ->
         return
     target = store.read_table(spark, table)
     cursor = cursor_micros(target, "last_watched_timestamp")
-    source = R.build_relation(newer_than(batch, "timestamp", cursor)).checkpoint(eager=True)
+    source = store.written(R.build_relation(newer_than(batch, "timestamp", cursor)), "relation-delta")
     store.replace_table(R.merge_relation_source(target, source), table, tag=tag)
 
 
