@@ -33,9 +33,10 @@ LENGTH = 100
 #: Bytes of a gram; a window has this many grams.
 GRAM = 24
 GRAMS = LENGTH - GRAM + 1
-#: Different runs of one gram whose suffixes are sorted together. The windows
-#: of a more common gram are compared by their hashes, in any number of tasks.
-CROWD = 500
+#: Different runs of one gram whose suffixes are sorted together, which takes a
+#: task up to 8 KB for each. The windows of a more common gram are compared by
+#: their hashes, in any number of tasks.
+CROWD = 5000
 #: Bytes hashed at a time. Runs may end there, which changes no result.
 BLOCK = 1 << 20
 
@@ -155,7 +156,8 @@ def _compared(found: DataFrame) -> DataFrame:
     many different runs share their gram (``rivals``)."""
     place = F.struct("doc", "first")
     return (
-        found.withColumn("leader", F.min(place).over(Window.partitionBy("gram", "whole")))
+        found.repartition("gram")  # serves both windows
+        .withColumn("leader", F.min(place).over(Window.partitionBy("gram", "whole")))
         .withColumn("again", F.col("known") | (F.col("leader") < place))
         .withColumn("rivals", F.count(F.when(~F.col("again"), 1)).over(Window.partitionBy("gram")))
         .where("again OR rivals > 1")
