@@ -1,28 +1,20 @@
-"""Helpers for Arrow functions over text, and for tables written between steps."""
+"""Helpers for Arrow functions over text."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
 
-from vidpulse.session import new_run_folder
+from vidpulse.sources.store import written
+
+__all__ = ["Memo", "encoded", "slices", "split_words", "written"]
 
 #: Text bytes that one task handles at a time.
 SLICE_BYTES = 4 << 20
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet in the shared working folder and read again.
-
-    Later steps start from the files, so a lost executor does not undo them."""
-    path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def slices(
     batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -30,7 +22,7 @@ def slices(
 
     A longer value comes alone and whole."""
     for batch in batches:
-        lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_pylist()
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
         first, held = 0, 0
         for i, n in enumerate(lengths):
             if held and held + n > limit:
@@ -46,6 +38,22 @@ def encoded(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+def split_words(text: str) -> list[str]:
+    """A text cut before each word, with the spaces that precede it.
+
+    Together the parts are the text; only spaces count as such here."""
+    parts = text.split(" ")
+    if "" not in parts[1:]:
+        return parts[:1] + [" " + p for p in parts[1:]]
+    out, spaces = parts[:1], ""
+    for p in parts[1:]:
+        spaces += " "
+        if p:
+            out.append(spaces + p)
+            spaces = ""
+    return [*out, spaces]
+
+
 class Memo(dict):
     """What ``work`` returns for each key, kept for at most ``limit`` keys.
 

@@ -11,11 +11,10 @@ without a piece are spelled in bytes, and decoding returns the text unchanged.
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
-from random import Random
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,27 +22,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from vidpulse.llm.batches import Memo, slices
+from vidpulse.llm.batches import slices, split_words
 
 #: Exponent of the piece weights: 0 draws all segmentations alike, and larger
 #: values prefer frequent pieces more and more.
 SHARPNESS = 1.0
 SEED = 0
+#: Longer words are cut, which keeps the weight of a path within a double.
+LONGEST_WORD = 64
 
-_WORD = re.compile(r" *[^ ]+| +")
-_SMALL = 1e-200
-#: Longer words are analysed anew each time instead of being remembered.
-_KEPT = 40
+_HASH = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """A random function of 64-bit counters."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
 
 
 class PieceSampler:
-    """The piece lattice of a model, and its inverse."""
+    """The piece lattice of a model, and its inverse.
+
+    All words of a batch share one lattice. Its nodes are the places in a word,
+    and its edges the pieces between them."""
 
     def __init__(self, model: bytes, sharpness: float = SHARPNESS):
         sp = SentencePieceProcessor(model_proto=model)
         self.bytes_of: list[bytes] = []
-        self.pieces: dict[str, tuple[int, float]] = {}
-        self.byte_ids: dict[int, int] = {}
+        self.byte_ids = np.zeros(256, np.int32)
+        #: By length and hash: every piece, and with id -1 every start of one.
+        by_length: dict[int, dict[int, tuple[int, float]]] = {}
         for i in range(sp.get_piece_size()):
             piece = sp.id_to_piece(i)
             if sp.is_byte(i):
@@ -52,55 +65,125 @@ class PieceSampler:
             elif sp.is_control(i) or sp.is_unknown(i):
                 self.bytes_of.append(b"")
             else:
+                text = piece.replace("▁", " ")
                 # Scores of merge-based models are ranks; by Zipf's law a
                 # piece's frequency falls with its rank.
-                text = piece.replace("▁", " ")
-                self.pieces[text] = (i, (1.0 - min(sp.get_score(i), 0.0)) ** -sharpness)
+                weight = (1.0 - min(sp.get_score(i), 0.0)) ** -sharpness
+                h = 0
+                for n, c in enumerate(text, 1):
+                    h = (h * int(_HASH) + ord(c)) % (1 << 64)
+                    by_length.setdefault(n, {}).setdefault(h, (-1, 0.0))
+                by_length[len(text)][h] = (i, weight)
                 self.bytes_of.append(text.encode())
-        self.longest = max(map(len, self.pieces), default=1)
-        self.rarest = min((w for _, w in self.pieces.values()), default=1.0)
-        self.known = Memo(self.lattice, 150_000)
-
-    def lattice(self, word: str) -> list[tuple[list[float], list[int], list[tuple[int, ...]]]]:
-        """For each place after the first: the cumulated weights of the pieces
-        that end there, where they start, and their ids."""
-        sums, ends, pieces = [1.0], [], self.pieces
-        for end in range(1, len(word) + 1):
-            total, weights, starts, ids = 0.0, [], [], []
-            for start in range(max(0, end - self.longest), end):
-                found = pieces.get(word[start:end])
-                if found:
-                    total += sums[start] * found[1]
-                    weights.append(total)
-                    starts.append(start)
-                    ids.append((found[0],))
-            if not ids or starts[-1] != end - 1:  # the character has no piece
-                total += sums[end - 1] * self.rarest
-                weights.append(total)
-                starts.append(end - 1)
-                ids.append(tuple(self.byte_ids[b] for b in word[end - 1].encode("utf-8", "replace")))
-            sums.append(total)
-            ends.append((weights, starts, ids))
-            if total < _SMALL:  # only ratios matter
-                for k in range(max(0, end - self.longest), end + 1):
-                    sums[k] /= _SMALL
-        return ends
-
-    def encode(self, text: str, random: Random) -> list[int]:
-        """One sampled segmentation, after the space that starts every text."""
-        out: list[int] = []
-        draw, known = random.random, self.known
-        for word in _WORD.findall(" " + text):
-            ends = known[word] if len(word) <= _KEPT else self.lattice(word)
-            at, path = len(word), []
-            while at:
-                weights, starts, ids = ends[at - 1]
-                k = bisect_right(weights, draw() * weights[-1], 0, len(weights) - 1) if len(weights) > 1 else 0
-                path.append(ids[k])
-                at = starts[k]
-            for found in reversed(path):
-                out += found
-        return out
+        self.known = {}
+        for n, found in sorted(by_length.items()):
+            hashes = sorted(found)
+            ids, weights = zip(*map(found.__getitem__, hashes))
+            self.known[n] = (np.array(hashes, np.uint64), np.array(ids), np.array(weights))
+        self.rarest = min((w[w > 0].min() for _, _, w in self.known.values() if w.any()), default=1.0)
+
+    def _edges(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        """(end node, start node, piece, weight) of all pieces in the words.
+
+        A word of n characters has n + 1 nodes. A character without a piece
+        gets an edge with -1 minus its code."""
+        codes = _codes("".join(words))
+        sizes = np.array([len(w) for w in words])
+        word = np.repeat(np.arange(len(words)), sizes)
+        rest = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes))  # characters up to the word's end
+        at, hashes, edges = np.arange(len(codes)), np.zeros(len(codes), np.uint64), []
+        single = np.zeros(len(codes), bool)
+        for n, (table, ids, weights) in self.known.items():
+            long = rest[at] >= n
+            at, hashes = at[long], hashes[long] * _HASH + codes[at[long] + n - 1]
+            k = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
+            started = table[k] == hashes  # others begin no longer piece either
+            at, hashes, k = at[started], hashes[started], k[started]
+            whole = ids[k] >= 0
+            edges.append((at[whole] + n, at[whole], ids[k[whole]], weights[k[whole]]))
+            if n == 1:
+                single[at[whole]] = True
+        none = np.flatnonzero(~single)
+        edges.append((none + 1, none, -1 - codes[none].astype(np.int64), np.full(len(none), self.rarest)))
+        end, start, piece, weight = (np.concatenate(x) for x in zip(*edges))
+        return end + word[start], start + word[start], piece, weight
+
+    def sample(self, words: list[str], chosen: np.ndarray, counters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Segments the words ``words[chosen]``; the draws depend on ``counters``.
+
+        Returns the pieces one after another, and their number for each word."""
+        sizes = np.array([len(w) for w in words])
+        first = np.cumsum(sizes + 1) - sizes - 1
+        end, start, piece, weight = self._edges(words)
+        word_of = np.repeat(np.arange(len(words)), sizes + 1)
+        depth = end - first[word_of[end]]
+        order = np.argsort(depth * len(word_of) + end)
+        sums = np.zeros(len(word_of))
+        sums[first] = 1.0
+        for group in np.split(order, np.flatnonzero(np.diff(depth[order])) + 1):  # forward: all words one character on
+            weight[group] *= sums[start[group]]
+            ends = end[group]
+            turn = np.flatnonzero(np.diff(ends, prepend=-1))
+            sums[ends[turn]] = np.add.reduceat(weight[group], turn)
+        order = np.argsort(end * LONGEST_WORD + (end - start - 1))  # no ties, so the same order everywhere
+        end, start, piece = end[order], start[order].astype(np.int32), piece[order]
+        share = np.cumsum(weight[order] / sums[end])  # grows by one at each node
+        counts = np.bincount(end, minlength=len(word_of))
+        begin = np.cumsum(counts) - counts
+        rank = np.cumsum(counts > 0) - 1
+
+        node, base = first[chosen] + sizes[chosen], first[chosen]
+        active, steps = np.argsort(chosen), []  # by word, so that memory is read in order
+        active = active[node[active] > base[active]]
+        lengths = np.zeros(len(chosen), np.int64)
+        while len(active):  # backward: one piece of every unfinished word
+            at = node[active]
+            draw = (_mixed(counters[active] + np.uint64(len(steps))) >> np.uint64(11)) / 2.0**53  # in [0, 1)
+            k = begin[at]
+            several = np.flatnonzero(counts[at] > 1)
+            some = at[several]
+            found = np.searchsorted(share, rank[some] + draw[several], "right")
+            k[several] = np.clip(found, begin[some], begin[some] + counts[some] - 1)
+            steps.append((active, piece[k]))
+            lengths[active] += 1
+            node[active] = start[k]
+            active = active[start[k] > base[active]]
+        out = np.zeros(int(lengths.sum()), np.int64)
+        last = np.cumsum(lengths) - 1
+        for back, (which, found) in enumerate(steps):
+            out[last[which] - back] = found
+        return out, lengths
+
+    def encode(self, texts: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One sampled segmentation of each text, after the space that starts
+        every text: all ids one after another, and their number for each text."""
+        split = []
+        for text in texts:
+            words = split_words(" " + text)
+            if max(map(len, words)) > LONGEST_WORD:
+                words = [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
+            split.append(words)
+        number = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(split)))}
+        counts = np.array([len(words) for words in split])
+        chosen = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
+        text = np.repeat(np.arange(len(texts)), counts)
+        place = np.arange(len(chosen)) - np.repeat(np.cumsum(counts) - counts, counts)
+        counters = _mixed(seeds[text] * _HASH + place.astype(np.uint64))
+        pieces, lengths = self.sample(list(number), chosen, counters)
+        per_text = np.bincount(text, lengths, len(texts)).astype(np.int64)
+        spelled = np.flatnonzero(pieces < 0)
+        if len(spelled):
+            owner = np.repeat(np.arange(len(texts)), per_text)
+            as_bytes = [chr(-1 - c).encode("utf-8", "replace") for c in pieces[spelled].tolist()]
+            width = np.ones(len(pieces), np.int64)
+            width[spelled] = [len(b) for b in as_bytes]
+            begin = np.cumsum(width) - width
+            ids = np.repeat(pieces, width)
+            places = np.repeat(begin[spelled], width[spelled])
+            places += np.arange(len(places)) - np.repeat(np.cumsum(width[spelled]) - width[spelled], width[spelled])
+            ids[places] = self.byte_ids[np.frombuffer(b"".join(as_bytes), np.uint8)]
+            pieces, per_text = ids, np.bincount(owner, width, len(texts)).astype(np.int64)
+        return pieces.astype(np.int32), per_text
 
     def decode(self, ids: list[int]) -> str:
         """The text that any segmentation came from."""
@@ -124,10 +207,13 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = _sampler(shared.value, sharpness)
-        for b in slices(batches, limit=1 << 20):
-            rows = zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist())
-            found = [None if t is None else np.array(sampler.encode(t, Random(f"{seed}:{i}")), np.int32) for i, t in rows]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(found, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+        for b in slices(batches):
+            texts = b.column("text")
+            seeds = np.array([crc32(f"{seed}:{i}".encode()) for i in b.column("doc_id").to_pylist()], np.uint64)
+            ids, lengths = sampler.encode(texts.fill_null("").to_pylist(), seeds)
+            ends = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+            found = pa.ListArray.from_arrays(ends, pa.array(ids), mask=texts.is_null())
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), found], names=["doc_id", "ids"])
 
     return picked.mapInArrow(run, f"doc_id {kind}, ids array<int>")
 
