@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from string import punctuation
 from zlib import crc32
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vidpulse.llm.batches import slices, written
+from vidpulse.llm.batches import slices, split_words, written
 
 WINDOW = 2048
 #: Id that ends every document.
@@ -48,28 +49,25 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True  # their names in a text are text
         self.known: dict[str, bytes] = {}
 
-    def words(self, text: str) -> list[str]:
-        parts = text.split(" ")
-        if "" not in parts[1:]:
-            return parts[:1] + [" " + p for p in parts[1:]]
-        out, spaces = parts[:1], ""
-        for p in parts[1:]:  # runs of spaces stay with the word after them
-            spaces += " "
-            if p:
-                out.append(spaces + p)
-                spaces = ""
-        return [*out, spaces]
+    @staticmethod
+    def _parts(word: str) -> tuple[str, str]:
+        """A word and the marks after it, which the vocabulary never joins."""
+        stem = word.rstrip(punctuation)
+        return (stem, word[len(stem) :]) if stem and stem[-1].isalnum() else (word, "")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        split = [self.words(t) for t in texts]
+        split = [split_words(t) for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list({w for words in split for w in words} - self.known.keys())
+        unseen = {w: self._parts(w) for words in split for w in words if w not in self.known}
+        new = list({p for parts in unseen.values() for p in parts} - self.known.keys())
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[word] = np.array(found.ids, "<u4").tobytes()
+        for word, (stem, marks) in unseen.items():
+            self.known[word] = self.known[stem] + self.known[marks]
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
@@ -133,14 +131,17 @@ def solve(counts: np.ndarray, combos: np.ndarray) -> np.ndarray:
     """How often to repeat each combination: non-negative least squares of the
     lengths used against ``counts``, by coordinate descent from zero.
 
-    Combinations are swept in random order, and one whose lengths are used up
-    stays at zero, so few of them get a share."""
+    Shallow combinations come first, so that long pieces find a partner before
+    short ones are spent on each other; equally deep ones are swept in random
+    order. A combination whose lengths are used up stays at zero, so few get a
+    share."""
     rest = counts.astype(float).tolist()
     rest[0] = 0.0
     uses = [tuple(Counter(x for x in row if x).items()) for row in combos.tolist()]
     norms = [sum(n * n for _, n in u) for u in uses]
     x = [0.0] * len(uses)
-    order = np.random.default_rng(11).permutation(len(uses)).tolist()
+    depth = (combos > 0).sum(axis=1)
+    order = np.lexsort((np.random.default_rng(11).random(len(uses)), depth)).tolist()
     for _ in range(SWEEPS):
         active = []
         for s in order:
