@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.llm.batches import written
-from vidpulse.session import new_run_folder
+from vidpulse.session import new_run_folder, session_settings
 from vidpulse.streaming import run_until_caught_up
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without reserving megabytes for each of many small stores.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def file_place() -> Column:
@@ -39,9 +42,7 @@ def fold_into_state(spark: SparkSession, arrivals: str, state: str) -> DataFrame
     it was."""
     source = spark.readStream.schema(spark.read.parquet(arrivals).schema).parquet(arrivals)
     groups = source.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("doc_id", "place")).alias("keep"))
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
-    try:
+    with session_settings(spark, STATE_SETTINGS):
         run_until_caught_up(
             groups.writeStream.format("noop").outputMode("update").option("checkpointLocation", state)
             .trigger(availableNow=True).start()
@@ -49,11 +50,6 @@ def fold_into_state(spark: SparkSession, arrivals: str, state: str) -> DataFrame
         found = spark.read.format("statestore").load(state)
         held = found.select("key.*", "value.*").toDF("digest", "n", "keep")
         return written(held.select("digest", "n", "keep.doc_id", "keep.place").toDF("digest", "n", "keep_id", "keep_place"), "digest-groups")
-    finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
 
 
 def _confirmed(texts: DataFrame, arrivals: DataFrame, groups: DataFrame) -> DataFrame:
