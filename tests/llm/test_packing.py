@@ -1,6 +1,5 @@
 """Packed pieces against the tokenizer, and plans against their histogram."""
 
-import os
 from collections import Counter, defaultdict
 from zlib import crc32
 
