@@ -26,6 +26,20 @@ def test_language_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_languages_with_few_words_or_without_spaces(spark, monkeypatch):
+    # Made-up texts: "cc" has one short text, and "dd" writes long runs of letters that hardly recur.
+    monkeypatch.setattr(language, "MAX_WORDS", 60)
+    rng = random.Random(3)
+    runs = lambda: "\u3002".join("".join(chr(0x4E00 + int(rng.random() ** 2 * 200)) for _ in range(12)) for _ in range(20))
+    rows = [(i, _texts(rng, x, 30), x) for i, x in enumerate(["aa", "bb"] * 60)] + [(200, "zuhi quexo", "cc"), (201, "12", "ee")]
+    rows += [(300 + i, runs(), "dd") for i in range(60)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    unseen = [(i, _texts(rng, x, 30), x) for i, x in enumerate(["aa", "bb"] * 10)] + [(30, "quexo zuhi", "cc")] + [(40 + i, runs(), "dd") for i in range(10)]
+    got = language.identify(spark.createDataFrame(unseen, "doc_id long, text string, lang string"), model).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {i: x for i, _, x in unseen}
+    assert len(model.words) <= 80
+
+
 def test_quality_of_unseen_texts(spark):
     rng = random.Random(2)
     good = lambda: _texts(rng, "aa", 50)

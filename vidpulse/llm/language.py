@@ -8,7 +8,7 @@ model holds a bounded number of words and is sent to every task.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -16,17 +16,21 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from vidpulse.llm.batches import Memo, encoded, slices
 
 #: Training documents of each language, at most, picked by a hash of their id.
 MAX_PER_LANGUAGE = 4_000
-#: Languages and words that the model can hold; the most frequent are learnt.
+#: Languages, words, and n-grams of each length that the model can hold. The
+#: languages share the room, and the most frequent of each are learnt.
 MAX_LANGUAGES = 200
 MAX_WORDS = 60_000
+MAX_GRAMS = 100_000
 LONGEST_GRAM = 5
+#: Terms that a task counts before it hands them on.
+HELD_TERMS = 200_000
 UNKNOWN = "und"
 
 _LETTERS = regex.compile(r"\p{L}+")
@@ -75,9 +79,69 @@ class Model:
         return np.column_stack([sums, [f[2] for f in found]])
 
 
-def _log_frequencies(counts: dict[str, np.ndarray]) -> np.ndarray:
-    found = np.array(list(counts.values()))
-    return np.log((found + 0.1) / (found.sum(axis=0) + 1))
+def _log_frequencies(counts: np.ndarray) -> np.ndarray:
+    """Smoothed over all entries, so that each language's frequencies add up to
+    one, however few words of it are known."""
+    return np.log((counts + 0.1) / (counts.sum(axis=0, dtype=float) + 0.1 * len(counts))).astype(np.float32)
+
+
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counted words as terms of size 0, and their n-grams, counted once for each
+    place in a different word, as terms of size n."""
+    found: Counter[tuple[str, int, str]] = Counter()
+
+    def batch() -> pa.RecordBatch:
+        langs, sizes, terms = zip(*found) if found else ((), (), ())
+        columns = [pa.array(langs, pa.string()), pa.array(sizes, pa.int32()), pa.array(terms, pa.string())]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(found.values(), pa.int64())], names=["lang", "size", "term", "count"])
+
+    for b in batches:
+        for lang, word, count in zip(*(c.to_pylist() for c in b.columns)):
+            found[lang, 0, word] = count
+            framed = f"^{word}$"
+            for n in range(1, LONGEST_GRAM + 1):
+                found.update((lang, n, framed[i : i + n]) for i in range(len(framed) - n + 1))
+                if len(found) >= HELD_TERMS:
+                    yield batch()
+                    found.clear()
+    yield batch()
+
+
+def _share(sizes: list[int], total: int) -> int:
+    """The most that each may keep so that all together keep ``total``: what the
+    small ones leave goes to the others."""
+    for i, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - i) > total:
+            return total // (len(sizes) - i)
+        total -= size
+    return max(sizes)
+
+
+def _most_frequent(terms: DataFrame) -> list[Row]:
+    """Each language's most frequent terms of each size.
+
+    Where only some of the equally frequent terms fit, a hash picks them, so no
+    language's terms have to be sorted in one task."""
+    levels: dict[int, dict[str, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+    for r in terms.groupBy("size", "lang", "count").agg(F.count("*").alias("terms")).collect():
+        levels[r["size"]][r["lang"]].append((r["count"], r["terms"]))
+    borders = []
+    for size, by_lang in levels.items():
+        share = _share([sum(n for _, n in x) for x in by_lang.values()], MAX_GRAMS if size else MAX_WORDS)
+        for lang, found in by_lang.items():
+            left, border = share, (0, 0.0)
+            for count, n in sorted(found, reverse=True):
+                if n > left:
+                    border = (count, left / n)
+                    break
+                left -= n
+            borders.append((size, lang, *border))
+    if not borders:
+        return []
+    limits = terms.sparkSession.createDataFrame(borders, "size int, lang string, least long, part double")
+    place = F.pmod(F.xxhash64("term"), F.lit(1 << 30)) / (1 << 30)
+    kept = (F.col("count") > F.col("least")) | ((F.col("count") == F.col("least")) & (place < F.col("part")))
+    return terms.join(F.broadcast(limits), ["size", "lang"]).where(kept).select("lang", "size", "term", "count").collect()
 
 
 def fit(labelled: DataFrame, max_per_language: int = MAX_PER_LANGUAGE) -> Model:
@@ -88,32 +152,33 @@ def fit(labelled: DataFrame, max_per_language: int = MAX_PER_LANGUAGE) -> Model:
         return Model([], {}, {}, np.zeros((1, 0)))
     step = 1 << 30
     part = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], int(step * min(1.0, max_per_language / r["count"])))])
-    words = (
+    terms = (
         rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) < part[F.col("lang")])
         .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
         .groupBy("lang", "word")
         .count()
-        .orderBy(F.desc("count"), "lang", "word")
-        .limit(MAX_WORDS)
-        .collect()
+        .mapInArrow(_terms, "lang string, size int, term string, count long")
+        .groupBy("lang", "size", "term")
+        .agg(F.sum("count").alias("count"))
+        .persist()
     )
-    langs = sorted(r["lang"] for r in sizes)
-    by_word: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(langs)))
-    by_gram: list[dict[str, np.ndarray]] = [defaultdict(lambda: np.zeros(len(langs))) for _ in range(LONGEST_GRAM)]
-    for r in words:
-        at = langs.index(r["lang"])
-        by_word[r["word"]][at] = r["count"]
-        framed = f"^{r['word']}$"
-        for n in range(LONGEST_GRAM):
-            for i in range(len(framed) - n):
-                by_gram[n][framed[i : i + n + 1]][at] += 1
-    tables = [_log_frequencies(x) for x in (by_word, *by_gram) if x] + [np.zeros((1, len(langs)))]
-    names = [g for x in by_gram for g in x]
+    found = _most_frequent(terms)
+    terms.unpersist()
+    # Languages whose sampled texts hold no word can't be told from any other.
+    langs = sorted({r["lang"] for r in found})
+    places = {x: i for i, x in enumerate(langs)}
+    numbers: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]
+    for r in found:
+        numbers[r["size"]].setdefault(r["term"], len(numbers[r["size"]]))
+    counts = [np.zeros((len(x), len(langs)), np.float32) for x in numbers]
+    for r in found:
+        counts[r["size"]][numbers[r["size"]][r["term"]], places[r["lang"]]] = r["count"]
+    words, *grams = numbers
     return Model(
         langs,
-        {w: i for i, w in enumerate(by_word)},
-        {g: i + len(by_word) for i, g in enumerate(names)},
-        np.concatenate(tables),
+        words,
+        {g: i + len(words) for i, g in enumerate(chain.from_iterable(grams))},
+        np.concatenate([*map(_log_frequencies, counts), np.zeros((1, len(langs)), np.float32)]),
     )
 
 
