@@ -20,6 +20,15 @@ def test_sessions_split_after_thirty_minutes(spark):
     assert got == [("U", 0, 1, 1, 0.1), ("u", 0, 1, 1, 0.5), ("u", 0, 1, 1, 0.5), ("u", 0, 1, 1, 0.5), ("u", 1800, 3, 1, pytest.approx(11 / 30))]
 
 
+def test_a_busy_account_meets_only_as_parts_of_days(spark):
+    # Made-up watches: one every ten minutes for three days, and one later.
+    rows = [watch("u", f"v{m % 7}", 50, m) for m in range(0, 3 * 1440, 10)] + [watch("u", "v", 10, 3 * 1440 + 21)]
+    sessions = A.viewing_sessions(frame(spark, rows))
+    assert [(r.session_seconds, r.watches, r.videos_watched) for r in sessions.where("watches > 1").collect()] == [(4310 * 60, 432, 7)]
+    assert sessions.count() == 2
+    assert spark.read.parquet(*sessions.inputFiles()).count() <= 6
+
+
 def test_sessions_of_the_log(spark):
     source = f"{data_dir()}/odd"
     watches = defaultdict(list)

@@ -11,6 +11,7 @@ from vidpulse.operators.events import engagement_rows
 from vidpulse.sources.store import written
 
 SESSION_GAP_MINUTES = 30
+DAY_MICROS = 86_400_000_000
 FEED_SIZE = 20
 VIDEO_URI = "objstore://clipvault-media/videos/{}.mp4"
 
@@ -19,22 +20,50 @@ def viewing_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
     """One row per user and session of valid watches; a session ends where the
     next watch comes more than ``gap_minutes`` later.
 
-    Sessions are merged as part of the aggregation, so a busy account's watches
-    are combined in each task before they meet."""
+    Sessions are first built within each user's days, so a busy account's watches
+    are spread over as many groups as it has days. Only the parts that come close
+    to midnight, at most two a day, are then compared and joined."""
     watches = engagement_rows(events).where(
         F.col("valid_watch") & F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
     )
-    gap = f"{gap_minutes * 60_000_000 + 1} microseconds"  # a watch exactly at the gap still belongs
-    grouped = watches.groupBy("user_id", F.session_window("timestamp", gap)).agg(
-        F.min("timestamp").alias("session_start"),
-        F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("watches"),
-        F.size(F.collect_set("video_id")).cast("long").alias("videos_watched"),
-        (F.avg("percentage_watched") / 100).alias("mean_percentage_watched"),
+    longest = gap_minutes * 60_000_000
+    gap = f"{longest + 1} microseconds"  # a watch exactly at the gap still belongs
+    time = F.unix_micros("timestamp")
+    parts = written(
+        watches.withColumn("midnight", time - F.pmod(time, F.lit(DAY_MICROS)))
+        .groupBy("user_id", "midnight", F.session_window("timestamp", gap))
+        .agg(
+            F.min("timestamp").alias("session_start"),
+            F.max("timestamp").alias("session_end"),
+            F.count(F.lit(1)).alias("watches"),
+            F.collect_set("video_id").alias("videos"),
+            F.sum("percentage_watched").alias("percentages"),
+        )
+        .drop("session_window"),
+        "sessions-by-day",
+    )
+    start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
+    at_midnight = (start - F.col("midnight") < longest) | (F.col("midnight") + DAY_MICROS - end <= longest)
+    in_order = Window.partitionBy("user_id").orderBy("session_start")
+    begins = F.coalesce(start - F.lag(end).over(in_order) > longest, F.lit(True))
+    joined = (
+        parts.where(at_midnight)
+        .withColumn("begins", begins.cast("int"))
+        .withColumn("session", F.sum("begins").over(in_order))
+        .groupBy("user_id", "session")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("watches").alias("watches"),
+            F.array_distinct(F.flatten(F.collect_list("videos"))).alias("videos"),
+            F.sum("percentages").alias("percentages"),
+        )
     )
-    seconds = F.floor((F.unix_micros("session_end") - F.unix_micros("session_start")) / 1_000_000).cast("long")
-    return grouped.select(
-        "user_id", "session_start", "session_end", seconds.alias("session_seconds"), "watches", "videos_watched", "mean_percentage_watched"
+    whole = parts.where(~at_midnight).drop("midnight")
+    return whole.unionByName(joined.drop("session")).select(
+        "user_id", "session_start", "session_end", F.floor((end - start) / 1_000_000).cast("long").alias("session_seconds"),
+        "watches", F.size("videos").cast("long").alias("videos_watched"),
+        (F.col("percentages") / F.col("watches") / 100).alias("mean_percentage_watched"),
     )
 
 
