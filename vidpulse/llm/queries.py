@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.llm import (
+    clustering,
+    divergence,
     language,
     licenses,
+    mixing,
     packing,
     pieces,
     quality_model,
@@ -122,3 +125,21 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled segmentation of every document."""
     found = pieces.encode(_read(spark, folder, "documents"), piece_model())
     return found.select("doc_id", F.size("ids").alias("n_pieces"), "ids")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source's words differ from its language's other sources, and the
+    terms by which it stands out from the language."""
+    return divergence.audit(_read(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster, distance and centroid."""
+    return clustering.cluster(_read(spark, folder, "embeddings"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the training mix takes from every document."""
+    return mixing.copies(_read(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
