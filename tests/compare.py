@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("app_events", "user_snapshots", "video_objects", "video_embeddings")
+TABLES = ("app_events", "user_snapshots", "video_objects", "video_embeddings", "video_uploads")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

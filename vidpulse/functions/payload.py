@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vidpulse.sources import schemas
 
@@ -38,10 +39,10 @@ _END = ',{"_end":true}]'
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_payload(params: Column | str) -> Column:
+def parse_payload(params: Column | str, items: T.ArrayType = schemas.PAYLOAD_ITEMS) -> Column:
     """The payload parsed, followed by the mark after it; see ``payload_of``."""
     text = F.col(params) if isinstance(params, str) else params
-    return F.from_json(F.concat(F.lit("["), text, F.lit(_END)), schemas.PAYLOAD_ITEMS, _STRICT)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(_END)), items, _STRICT)
 
 
 def payload_of(parsed: Column) -> Column:

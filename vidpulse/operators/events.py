@@ -11,6 +11,7 @@ from vidpulse.functions import payload as P
 from vidpulse.functions.dates import ts_lit, utc_date
 from vidpulse.operators.merge import replace_rows
 from vidpulse.session import as_utc
+from vidpulse.sources import schemas
 
 PARSED_COLUMNS = [
     "event",
@@ -26,14 +27,16 @@ COUNT_COLUMNS = ["event_date", "event_name", "event_count"]
 BACKFILL_DAYS = 100
 
 
-def with_payload(events: DataFrame) -> DataFrame:
+def with_payload(events: DataFrame, feed: bool = False) -> DataFrame:
     """Adds the typed payload fields and the payload checks to each event row.
 
     Adds ``user_id``, ``video_id``, ``percentage_watched``, ``valid_watch``
-    and helper flags ``_object_ok``, ``_user_is_text`` and ``_video_is_text``.
+    and helper flags ``_object_ok``, ``_user_is_text`` and ``_video_is_text``;
+    with ``feed`` also ``feed_type``.
     The JSON text is parsed once per row: the parsed payload comes out of a
     generator, so later filters on its fields can't repeat the parse."""
-    df = events.select("*", F.explode(F.array(P.parse_payload("params"))).alias("_parsed"))
+    items = schemas.FEED_PAYLOAD_ITEMS if feed else schemas.PAYLOAD_ITEMS
+    df = events.select("*", F.explode(F.array(P.parse_payload("params", items))).alias("_parsed"))
     payload = P.payload_of(F.col("_parsed"))
     params, uid, vid = F.col("params"), payload["user_id"], payload["video_id"]
     df = df.select(
@@ -44,6 +47,7 @@ def with_payload(events: DataFrame) -> DataFrame:
         P.percentage_value(payload["percentage_watched"]).alias("percentage_watched"),
         P.is_json_string(uid).alias("_user_is_text"),
         P.is_json_string(vid).alias("_video_is_text"),
+        *([P.scalar_text(payload["feed_type"], params, "feed_type").alias("feed_type")] if feed else []),
     )
     return df.withColumn("valid_watch", P.valid_watch(F.col("event"), F.col("percentage_watched")))
 
@@ -54,12 +58,21 @@ def parse_event_log(events: DataFrame) -> DataFrame:
     return with_payload(events).select(*PARSED_COLUMNS)
 
 
-def engagement_rows(events: DataFrame) -> DataFrame:
+def engagement_rows(events: DataFrame, feed: bool = False) -> DataFrame:
     """Parsed rows of the three engagement events only.
 
     The event-name filter runs before the JSON parse and reaches the Parquet
     scan, so other events are never parsed."""
-    return with_payload(events.where(F.col("event").isin(*P.ENGAGEMENT_EVENTS)))
+    return with_payload(events.where(F.col("event").isin(*P.ENGAGEMENT_EVENTS)), feed)
+
+
+def watches(events: DataFrame, *known: str) -> DataFrame:
+    """Valid watches whose ``timestamp`` and ``known`` columns aren't NULL, with
+    their UTC date as ``day``. Only watch events are parsed."""
+    rows = with_payload(events.where(F.col("event") == F.lit(P.WATCH_EVENT))).where("valid_watch")
+    return rows.dropna(subset=["timestamp", *known]).select(
+        "user_id", "video_id", "timestamp", "percentage_watched", utc_date(F.col("timestamp")).alias("day")
+    )
 
 
 def quarantine_reason(df: DataFrame) -> F.Column:

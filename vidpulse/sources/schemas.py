@@ -32,6 +32,8 @@ PAYLOAD = T.StructType(
 )
 # A payload followed by a mark that shows where its text ended.
 PAYLOAD_ITEMS = T.ArrayType(PAYLOAD)
+# The same with the feed that an event was seen in.
+FEED_PAYLOAD_ITEMS = T.ArrayType(T.StructType([*PAYLOAD.fields, T.StructField("feed_type", T.VariantType())]))
 
 METADATA = T.ArrayType(
     T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())])

@@ -16,6 +16,7 @@ APP_EVENTS = "app_events"
 USER_SNAPSHOTS = "user_snapshots"
 VIDEO_OBJECTS = "video_objects"
 VIDEO_EMBEDDINGS = "video_embeddings"
+VIDEO_UPLOADS = "video_uploads"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -44,6 +45,11 @@ def read_video_embeddings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.VIDEO_EMBEDDINGS).parquet(path)
 
 
+def read_video_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """Who uploaded each video: video_id, uploader_id."""
+    return spark.read.schema("video_id string, uploader_id string").parquet(path)
+
+
 def read_object_files(spark: SparkSession, pattern: str, metadata: DataFrame | None = None) -> DataFrame:
     """Video objects stored as plain files, with their bytes.
 
