@@ -1,6 +1,7 @@
 """Atomic replace and append of table folders."""
 
 import os
+import random
 
 from vidpulse.sources import store
 
@@ -51,3 +52,22 @@ def test_versions_of_another_process_stay(spark, folder):
     for _ in range(6):
         store.replace_table(spark.range(2), path)
     assert store.segments(spark, path)[0].number == 1
+
+
+def test_merged_rows_replace_earlier_ones(spark, folder, monkeypatch):
+    """A plain dictionary is kept beside the table; NULL keys never match."""
+    path, rng = f"{folder}/m", random.Random(1)
+    schema = "k string, part int, v int"
+    rows = [(str(i), i % 2, 0) for i in range(500)] + [(None, 0, -1)]
+    store.replace_table(spark.createDataFrame(rows, schema), path)
+    expected = {r[:2]: r[2] for r in rows[:-1]}
+    monkeypatch.setattr(store, "FOLD_AFTER", 4)
+    for step in range(1, 7):
+        changed = {(str(i), i % 2): step for i in rng.sample(range(600), 20)}
+        expected |= changed
+        written = store.merge_rows(spark.createDataFrame([(*k, v) for k, v in changed.items()] + [(None, 0, step)], schema), path, ["k", "part"])
+        assert store.read_segment(spark, written).count() == 21  # not the whole table
+        found = store.read_table(spark, path).collect()
+        assert {(r.k, r.part): r.v for r in found if r.k} == expected
+        assert sum(r.k is not None for r in found) == len(expected) and sum(r.k is None for r in found) == step + 1
+        assert len(store._live_segments(spark, path)) <= 5

@@ -79,6 +79,7 @@ def upsert(
     keys: Sequence[str],
     updates: Mapping[str, Update],
     inserts: Mapping[str, Callable[[Accessor], Column]] | None = None,
+    changed_only: bool = False,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``.
 
@@ -89,11 +90,12 @@ def upsert(
     ``updates`` keep the target's value. Unmatched source rows are inserted,
     by default as they are, or through ``inserts``. Unmatched target rows are
     kept. Source keys must be unique.
+
+    With ``changed_only`` just the updated and inserted rows are returned, for
+    ``store.merge_rows``.
     """
     columns = target.columns
     key_list = list(keys)
-    unchanged = target.join(source.select(*key_list), key_list, "left_anti").select(*columns)
-
     touched_target = target.join(source.select(*key_list), key_list, "left_semi").select(
         *[F.col(c).alias(TARGET_PREFIX + c) for c in columns], F.lit(True).alias(_PRESENT)
     )
@@ -120,7 +122,10 @@ def upsert(
             on_match = t(c)
         on_insert = inserts[c](s) if inserts and c in inserts else s(c)
         out.append(F.when(matched, on_match).otherwise(on_insert).cast(target.schema[c].dataType).alias(c))
-    return unchanged.unionByName(joined.select(*out))
+    changed = joined.select(*out)
+    if changed_only:
+        return changed
+    return target.join(source.select(*key_list), key_list, "left_anti").select(*columns).unionByName(changed)
 
 
 def insert_new(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

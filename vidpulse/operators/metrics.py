@@ -114,7 +114,7 @@ def _with_user_normalized(df: DataFrame, col) -> DataFrame:
     return df.select("*", *extra)
 
 
-def merge_user_metrics(target: DataFrame, source: DataFrame) -> DataFrame:
+def merge_user_metrics(target: DataFrame, source: DataFrame, changed_only: bool = False) -> DataFrame:
     """Pools newer per-user statistics (``source``, built over relation rows
     newer than the target's cursor) into the stored ones.
 
@@ -148,7 +148,7 @@ def merge_user_metrics(target: DataFrame, source: DataFrame) -> DataFrame:
     updates["total_watches"] = lambda t, s: t("total_watches") + s("total_watches")
     updates["last_update_timestamp"] = lambda t, s: s("last_update_timestamp")
     return upsert(
-        target.select(*USER_METRICS_COLUMNS), source.select(*USER_METRICS_COLUMNS), ["user_id"], updates
+        target.select(*USER_METRICS_COLUMNS), source.select(*USER_METRICS_COLUMNS), ["user_id"], updates, changed_only=changed_only
     )
 
 
@@ -189,7 +189,7 @@ def build_video_stats(relation: DataFrame, user_metrics: DataFrame) -> DataFrame
     )
 
 
-def merge_video_stats(target: DataFrame, source: DataFrame) -> DataFrame:
+def merge_video_stats(target: DataFrame, source: DataFrame, changed_only: bool = False) -> DataFrame:
     """Impression-weighted update of stored video statistics with the
     statistics of newer relation rows: rates become weighted means by
     impressions (NULL when both are 0), impressions add and the timestamp is
@@ -201,7 +201,7 @@ def merge_video_stats(target: DataFrame, source: DataFrame) -> DataFrame:
     updates["total_impressions"] = lambda t, s: t("total_impressions") + s("total_impressions")
     updates["last_update_timestamp"] = lambda t, s: s("last_update_timestamp")
     return upsert(
-        target.select(*VIDEO_STATS_COLUMNS), source.select(*VIDEO_STATS_COLUMNS), ["video_id"], updates
+        target.select(*VIDEO_STATS_COLUMNS), source.select(*VIDEO_STATS_COLUMNS), ["video_id"], updates, changed_only=changed_only
     )
 
 

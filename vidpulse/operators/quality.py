@@ -69,7 +69,9 @@ def build_quality(video_stats: DataFrame, global_stats: DataFrame) -> DataFrame:
     return _scored(video_stats, global_stats).select(*COLUMNS)
 
 
-def merge_quality(target: DataFrame, changed_videos: DataFrame, global_stats: DataFrame) -> DataFrame:
+def merge_quality(
+    target: DataFrame, changed_videos: DataFrame, global_stats: DataFrame, changed_only: bool = False
+) -> DataFrame:
     """Incremental update of stored quality scores.
 
     ``changed_videos`` are the video statistics rows newer than the target's
@@ -101,4 +103,4 @@ def merge_quality(target: DataFrame, changed_videos: DataFrame, global_stats: Da
     updates["ds_quality_score"] = lambda t, s: S.quality_score(
         t("normalized_like_perc"), t("normalized_share_perc"), t("normalized_watch_perc")
     )
-    return upsert(target.select(*COLUMNS), source, ["video_id"], updates).select(*COLUMNS)
+    return upsert(target.select(*COLUMNS), source, ["video_id"], updates, changed_only=changed_only).select(*COLUMNS)

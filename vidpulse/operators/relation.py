@@ -93,7 +93,7 @@ def merge_relation(target: DataFrame, events: DataFrame, cursor: datetime | int
     return merge_relation_source(target, source)
 
 
-def merge_relation_source(target: DataFrame, source: DataFrame) -> DataFrame:
+def merge_relation_source(target: DataFrame, source: DataFrame, changed_only: bool = False) -> DataFrame:
     """The relation merge for an already built source relation."""
     def overwrite(column):
         return lambda t, s: s(column)
@@ -110,6 +110,7 @@ def merge_relation_source(target: DataFrame, source: DataFrame) -> DataFrame:
             "liked": lambda t, s: t("liked") | s("liked"),
             "shared": lambda t, s: t("shared") | s("shared"),
         },
+        changed_only=changed_only,
     )
 
 

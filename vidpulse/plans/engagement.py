@@ -5,7 +5,8 @@ Five tables live under one folder and depend on each other in this order:
     relation -> user metrics -> video statistics -> global statistics -> quality
 
 Each table has a refresh job: build it when the folder has no version of it,
-otherwise merge into it what is newer than its own cursor. Every write
+otherwise merge into it what is newer than its own cursor. A merge writes only the
+rows that it changes, so a small delta makes a small write. Every write
 replaces the table atomically (see ``sources.store``), so a job stopped
 midway leaves each table either fully updated or as it was, and rerunning
 the stopped steps completes the cycle with the same result.
@@ -26,7 +27,7 @@ from vidpulse.operators import metrics as M
 from vidpulse.operators import quality as Q
 from vidpulse.operators import relation as R
 from vidpulse.operators.merge import cursor_micros, newer_than
-from vidpulse.sources.store import read_table, replace_table, table_exists, written
+from vidpulse.sources.store import merge_rows, read_table, replace_table, table_exists, written
 
 RELATION = "user_video_relation"
 USER_METRICS = "user_video_metrics"
@@ -52,7 +53,7 @@ def refresh_relation(spark: SparkSession, events: DataFrame, folder: str) -> boo
     target = read_table(spark, path)
     cursor = cursor_micros(target, "last_watched_timestamp")
     source = written(R.build_relation(newer_than(events, "timestamp", cursor)), "relation-delta")
-    replace_table(R.merge_relation_source(target, source), path)
+    merge_rows(R.merge_relation_source(target, source, changed_only=True), path, R.KEYS)
     return True
 
 
@@ -65,7 +66,7 @@ def refresh_user_metrics(spark: SparkSession, folder: str) -> bool:
     target = read_table(spark, path)
     cursor = cursor_micros(target, "last_update_timestamp")
     source = written(M.build_user_metrics(newer_than(relation, "last_watched_timestamp", cursor)), "metrics-delta")
-    replace_table(M.merge_user_metrics(target, source), path)
+    merge_rows(M.merge_user_metrics(target, source, changed_only=True), path, ["user_id"])
     return True
 
 
@@ -81,7 +82,7 @@ def refresh_video_stats(spark: SparkSession, folder: str) -> bool:
     newer = written(newer_than(relation, "last_watched_timestamp", cursor), "watched-delta")
     viewers = written(newer.select("user_id").distinct(), "viewers-delta")
     source = written(M.build_video_stats(newer, users.join(viewers, "user_id", "left_semi")), "videos-delta")
-    replace_table(M.merge_video_stats(target, source), path)
+    merge_rows(M.merge_video_stats(target, source, changed_only=True), path, ["video_id"])
     return True
 
 
@@ -107,7 +108,7 @@ def refresh_quality(spark: SparkSession, folder: str) -> bool:
     target = read_table(spark, path)
     cursor = cursor_micros(target, "last_update_timestamp")
     changed = written(newer_than(videos, "last_update_timestamp", cursor), "changed-videos")
-    replace_table(Q.merge_quality(target, changed, global_stats), path)
+    merge_rows(Q.merge_quality(target, changed, global_stats, changed_only=True), path, ["video_id"])
     return True
 
 

@@ -6,15 +6,17 @@ table is a folder of numbered segments::
 
     <table>/00000001.base/            one full version of the table
     <table>/00000002.append/          rows appended after it
-    <table>/00000003.base.<tag>/      a later full version, written by a tagged run
+    <table>/00000003.merge/           rows that replace earlier ones with their keys
+    <table>/00000004.base.<tag>/      a later full version, written by a tagged run
 
 A segment counts once Spark's job commit has written its ``_SUCCESS`` marker.
-Readers take the newest committed ``base`` and every committed ``append``
-after it. A run that stops before its commit leaves an uncommitted segment
+Readers take the newest committed ``base`` and every committed ``append`` and
+``merge`` after it. A run that stops before its commit leaves an uncommitted segment
 that readers ignore, so the previous version stays readable, and running the
 job again writes the next number. Tags let a retried streaming micro-batch see
 that its segment is already committed. One writer per table at a time is
-assumed, as in the scheduled jobs. Nothing is ever deleted here.
+assumed, as in the scheduled jobs. A process removes old versions that it wrote
+itself and leaves those of others alone.
 
 The folder may be on any Hadoop file system the cluster reaches; listing goes
 through the session's Hadoop configuration.
@@ -25,18 +27,21 @@ from __future__ import annotations
 import json
 import re
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidpulse.session import new_run_folder
 
-_SEGMENT = re.compile(r"^(\d{8})\.(base|append)(?:\.([A-Za-z0-9_\-]+))?$")
+_SEGMENT = re.compile(r"^(\d{8})\.(base|append|merge)(?:\.([A-Za-z0-9_\-]+))?$")
 _SCHEMA_FILE = "_schema.json"
+_KEYS_FILE = "_keys.json"
 
 # Newest full versions of a table that stay readable.
 KEPT_VERSIONS = 3
-# Appended segments after which a table is written as one version again.
+# Appended or merged segments after which a table is written as one version again.
 FOLD_AFTER = 24
 # Segments written by this process.
 _own_segments: set[str] = set()
@@ -129,6 +134,7 @@ def _write_segment(
     kind: str,
     tag: str | None,
     partition_by: list[str] | None,
+    keys: list[str] | None = None,
 ) -> str:
     spark = df.sparkSession
     existing = segments(spark, path)
@@ -138,6 +144,8 @@ def _write_segment(
     # The schema travels with the segment so that an empty partitioned
     # version still reads back with its columns.
     _write_text(spark, f"{seg_path}/{_SCHEMA_FILE}", df.schema.json())
+    if keys:
+        _write_text(spark, f"{seg_path}/{_KEYS_FILE}", json.dumps(keys))
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -194,6 +202,19 @@ def append_table(
     return written
 
 
+def merge_rows(df: DataFrame, path: str, keys: list[str], *, tag: str | None = None) -> str:
+    """Writes ``df`` in place of the stored rows that share its keys; the change
+    appears all or none. A NULL key replaces nothing.
+
+    Only these rows are written. Readers leave the replaced ones out, until after
+    some merges the table is written as one version again."""
+    spark = df.sparkSession
+    written = _write_segment(df, path, "merge", tag, None, keys)
+    if len(_live_segments(spark, path)) > FOLD_AFTER:
+        _write_segment(read_table(spark, path), path, "base", tag, None)
+    return written
+
+
 def _read_segment(spark: SparkSession, seg: Segment) -> DataFrame:
     text = _read_text(spark, f"{seg.path}/{_SCHEMA_FILE}")
     reader = spark.read.option("basePath", seg.path)
@@ -217,10 +238,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     if not live:
         raise FileNotFoundError(f"no committed table at {path}")
     frames = [_read_segment(spark, s) for s in live]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    merges = [(s, f) for s, f in zip(live, frames) if s.kind == "merge"]
+    if not merges:
+        return reduce(DataFrame.unionByName, frames)
+    # One join with the merged keys, which are few, whatever the number of merges.
+    keys = json.loads(_read_text(spark, f"{merges[0][0].path}/{_KEYS_FILE}"))
+    merged = [f.select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.lit(s.number).alias("_by")) for s, f in merges]
+    latest = reduce(DataFrame.unionByName, merged).groupBy(*[f"_key_{k}" for k in keys]).agg(F.max("_by").alias("_by"))
+    rows = reduce(DataFrame.unionByName, [f.withColumn("_from", F.lit(s.number)) for s, f in zip(live, frames)])
+    same = reduce(Column.__and__, [F.col(k) == F.col(f"_key_{k}") for k in keys])
+    return rows.join(latest, same & (F.col("_from") < F.col("_by")), "left_anti").drop("_from")
 
 
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:

@@ -29,7 +29,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, table: str, tag: str) ->
     target = store.read_table(spark, table)
     cursor = cursor_micros(target, "last_watched_timestamp")
     source = store.written(R.build_relation(newer_than(batch, "timestamp", cursor)), "relation-delta")
-    store.replace_table(R.merge_relation_source(target, source), table, tag=tag)
+    store.merge_rows(R.merge_relation_source(target, source, changed_only=True), table, R.KEYS, tag=tag)
 
 
 def run_relation_stream(
