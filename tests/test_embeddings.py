@@ -7,6 +7,7 @@ from conftest import data_dir
 from vidpulse.functions.encoders import EMBEDDING_DIM, ContentHashEncoder
 from vidpulse.operators import embeddings as E
 from vidpulse.plans import jobs as J
+from vidpulse.plans import runs
 from vidpulse.sources import store
 from vidpulse.sources import tables as TB
 
@@ -120,3 +121,15 @@ def test_only_one_run_at_a_time(spark, folder, monkeypatch):
     monkeypatch.undo()
     with J.single_run(spark, lock):
         pass
+
+
+def test_a_second_run_embeds_nothing_twice(spark, tmp_path):
+    """Runs over one source folder share the rows that they append."""
+    source = str(tmp_path / "source")
+    for table in ("video_objects", "video_embeddings"):
+        spark.read.parquet(f"{data_dir()}/odd/{table}.parquet").write.parquet(f"{source}/{table}.parquet")
+    first = {r.uri for r in runs.embed_new_objects(spark, source).select("uri").collect()}
+    assert first and runs.embed_new_objects(spark, source).count() == 0
+    more = spark.read.parquet(f"{source}/video_objects.parquet").limit(1)
+    more.withColumn("uri", F.lit("objstore://new/video.mp4")).write.mode("append").parquet(f"{source}/video_objects.parquet")
+    assert {r.uri for r in runs.embed_new_objects(spark, source).collect()} == {"objstore://new/video.mp4"}

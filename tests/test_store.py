@@ -52,6 +52,7 @@ def test_versions_of_another_process_stay(spark, folder):
     for _ in range(6):
         store.replace_table(spark.range(2), path)
     assert store.segments(spark, path)[0].number == 1
+    assert [p.rsplit("/", 1)[1] for p in store.superseded(spark, path)] == ["00000001.base"]
 
 
 def test_merged_rows_replace_earlier_ones(spark, folder, monkeypatch):

@@ -11,7 +11,7 @@ from vidpulse.operators import embeddings as E
 from vidpulse.operators import events as EV
 from vidpulse.sources import store
 from vidpulse.sources import tables as TB
-from vidpulse.streaming import counts, ingest, relation, video_index
+from vidpulse.streaming import counts, ingest, relation, trending, video_index
 
 DAY = 24 * 60
 
@@ -89,3 +89,21 @@ def test_stream_video_index_inserts_each_uri_once(spark, folder):
     ).select("uri").distinct().count()
     assert idx.where(F.col("uri").isNull()).count() == qualifying.where(F.col("uri").isNull()).count()
     assert idx.subtract(qualifying).count() == 0
+
+
+def test_trending_videos_survive_a_restart(spark, folder):
+    """Made-up watches without late rows, read in three runs of one checkpoint."""
+    src = f"{folder}/src"
+    rows = [watch(f"u{i % 7}", f"v{i * i % 31}", i % 100, 17 * i) for i in range(600)]
+    for last in (200, 400, 600):
+        write_files(spark, [rows[i : i + 100] for i in range(0, last, 100)], src)
+        trending.run_trending(spark, src, folder, max_files_per_trigger=1)
+    table = f"{folder}/{trending.TRENDING}"
+    hourly = EV.watches(frame(spark, rows)).groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "video_id").agg(F.count("*").alias("watches"))
+    expected = spark_rows(trending.trending(hourly))
+    assert diff(spark_rows(store.read_table(spark, table)), expected) is None
+    # A batch that was stopped after its first table was written is finished, not counted again.
+    again = hourly.where("hour < '2024-01-02'")
+    trending.apply_batch(spark, again, folder, "stopped")
+    trending.apply_batch(spark, again, folder, "stopped")
+    assert diff(spark_rows(store.read_table(spark, table)), expected) is None

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vidpulse.functions.encoders import EMBEDDING_DIM, SEGMENT_SECONDS, VideoEncoder
 from vidpulse.functions.metadata import INDEX_METADATA_NAMES, has_names, metadata_value
-from vidpulse.operators.merge import insert_new
+from vidpulse.operators.merge import new_rows
 from vidpulse.sources import schemas
 
 EMBEDDING_COLUMNS = [f.name for f in schemas.VIDEO_EMBEDDINGS.fields]
@@ -134,10 +134,15 @@ def rebuild_video_index(embedded: DataFrame, dim: int = EMBEDDING_DIM) -> DataFr
     return index_rows(embedded, dim)
 
 
+def new_index_rows(index: DataFrame, embedded: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
+    """Validated rows whose uri is NULL or not yet in the index; every such row of a
+    new uri counts."""
+    return new_rows(index, index_rows(embedded, dim), "uri").select(*INDEX_COLUMNS)
+
+
 def merge_video_index(index: DataFrame, embedded: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
-    """Adds validated rows whose uri is NULL or not yet in the index; every
-    such row of a new uri enters. Existing index rows are never updated."""
-    return insert_new(index.select(*INDEX_COLUMNS), index_rows(embedded, dim), "uri")
+    """The index with its new rows. Existing ones are never updated."""
+    return index.select(*INDEX_COLUMNS).unionByName(new_index_rows(index, embedded, dim))
 
 
 def missing_index_rows(index: DataFrame, embedded: DataFrame) -> DataFrame:

@@ -128,16 +128,15 @@ def upsert(
     return target.join(source.select(*key_list), key_list, "left_anti").select(*columns).unionByName(changed)
 
 
-def insert_new(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Adds the source rows whose key is NULL or not among the target's keys;
-    existing rows are never updated. Every source row of a new key enters.
+def new_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """The source rows whose key is NULL or not among the target's keys; every
+    source row of a new key counts.
 
     New keys are found first, from the keys alone. They are usually few, and the
     rows they bring are then fetched without shuffling the others."""
     keys = source.where(F.col(key).isNotNull()).select(key).distinct()
     new = written(keys.join(target.select(key), key, "left_anti"), "new-keys")
-    fresh = source.join(new, key, "left_semi").unionByName(source.where(F.col(key).isNull()))
-    return target.unionByName(fresh.select(*target.columns))
+    return source.join(new, key, "left_semi").unionByName(source.where(F.col(key).isNull()))
 
 
 def merge_singleton(target: DataFrame, source: DataFrame, updates: Mapping[str, Update]) -> DataFrame:

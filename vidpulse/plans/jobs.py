@@ -155,10 +155,20 @@ LOCK_RENEWAL = 30
 LOCK_DEAD = 600
 
 
+def _name_of(table: str) -> str:
+    return hashlib.sha256(table.rstrip("/").encode()).hexdigest()[:32]
+
+
 def lock_of(spark: SparkSession, table: str) -> str:
     """The lock file of a table that jobs only read in place, kept in the shared
     working folder."""
-    return f"{work_root(spark)}/vidpulse-locks/{hashlib.sha256(table.rstrip('/').encode()).hexdigest()[:32]}.lock"
+    return f"{work_root(spark)}/vidpulse-locks/{_name_of(table)}.lock"
+
+
+def additions_to(spark: SparkSession, table: str) -> str:
+    """Where jobs append rows to a table that they only read in place. Every run
+    over the table finds the same folder."""
+    return f"{work_root(spark)}/vidpulse-additions/{_name_of(table)}"
 
 
 @contextmanager

@@ -381,14 +381,16 @@ def embed_new_objects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Embeds the next batch of unembedded objects and appends the rows to the
     embeddings table; returns the appended rows.
 
-    The embeddings of the source folder are read where they lie; only the new
-    rows are written. Runs over one source folder exclude each other."""
-    path = J.table_in(new_run_folder(spark, "embed-new"), J.VIDEO_EMBEDDINGS)
+    The embeddings of the source folder are read where they lie. New rows go to a
+    folder of their own, which every later run over the same table reads too, so no
+    object is embedded twice. Runs over one table exclude each other."""
     stored = TB.table_path(source_dir, TB.VIDEO_EMBEDDINGS)
+    path = J.additions_to(spark, stored)
     with J.single_run(spark, J.lock_of(spark, stored)), session_settings(spark, E.FEW_AT_A_TIME):
-        rows = E.embed_new_objects(
-            _embeddings(spark, source_dir), _objects(spark, source_dir, with_content=True), ContentHashEncoder()
-        )
+        embedded, added = _embeddings(spark, source_dir), store.read_table_or_none(spark, path)
+        if added is not None:
+            embedded = embedded.unionByName(added)
+        rows = E.embed_new_objects(embedded, _objects(spark, source_dir, with_content=True), ContentHashEncoder())
         return store.read_segment(spark, store.append_table(rows, path))
 
 
@@ -426,11 +428,11 @@ def embedding_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def video_index_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The insert-only merge of all stored embeddings into an index that holds
-    the valid first segments so far."""
+    the valid first segments so far. Only the new rows are written."""
     path = J.table_in(new_run_folder(spark, "index-merge"), J.VIDEO_INDEX)
     embedded = _embeddings(spark, source_dir)
     store.replace_table(E.index_rows(embedded.where(F.col("ml_generate_embedding_start_sec") == 0)), path)
-    store.replace_table(E.merge_video_index(store.read_table(spark, path), embedded), path)
+    store.append_table(E.new_index_rows(store.read_table(spark, path), embedded), path)
     return store.read_table(spark, path)
 
 

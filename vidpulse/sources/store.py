@@ -158,15 +158,21 @@ def _write_segment(
 
 def _remove_superseded(spark: SparkSession, path: str) -> None:
     """Removes this process's own segments that are older than the versions to keep."""
+    for old in superseded(spark, path):
+        if old in _own_segments:
+            fs, jpath = _hadoop_path(spark, old)
+            fs.delete(jpath, True)
+            _own_segments.discard(old)
+
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the table that no reader needs any more, beyond the versions to keep.
+
+    Processes remove only what they wrote themselves. Where each run is a process of
+    its own, whoever looks after the tables removes these folders from time to time."""
     found = segments(spark, path)
     versions = [s.number for s in found if s.committed and s.kind == "base"]
-    if len(versions) <= KEPT_VERSIONS:
-        return
-    for s in found:
-        if s.number < versions[-KEPT_VERSIONS] and s.path in _own_segments:
-            fs, jpath = _hadoop_path(spark, s.path)
-            fs.delete(jpath, True)
-            _own_segments.discard(s.path)
+    return [s.path for s in found if len(versions) > KEPT_VERSIONS and s.number < versions[-KEPT_VERSIONS]]
 
 
 def replace_table(
