@@ -41,7 +41,7 @@ def test_versions_and_segments_stay_bounded(spark, folder, monkeypatch):
     monkeypatch.setattr(store, "FOLD_AFTER", 3)
     for i in range(10, 20):
         store.append_table(spark.range(i, i + 1), path)
-    assert len(store._live_segments(spark, path)) <= 4
+    assert len(store.live_segments(spark, path)) <= 4
     assert sorted(r.id for r in store.read_table(spark, path).collect()) == [7, *range(10, 20)]
 
 
@@ -71,4 +71,4 @@ def test_merged_rows_replace_earlier_ones(spark, folder, monkeypatch):
         found = store.read_table(spark, path).collect()
         assert {(r.k, r.part): r.v for r in found if r.k} == expected
         assert sum(r.k is not None for r in found) == len(expected) and sum(r.k is None for r in found) == step + 1
-        assert len(store._live_segments(spark, path)) <= 5
+        assert len(store.live_segments(spark, path)) <= 5

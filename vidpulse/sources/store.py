@@ -83,7 +83,7 @@ def segments(spark: SparkSession, path: str) -> list[Segment]:
     return sorted(found, key=lambda s: s.number)
 
 
-def _live_segments(spark: SparkSession, path: str) -> list[Segment]:
+def live_segments(spark: SparkSession, path: str) -> list[Segment]:
     committed = [s for s in segments(spark, path) if s.committed]
     bases = [i for i, s in enumerate(committed) if s.kind == "base"]
     if not bases:
@@ -93,7 +93,7 @@ def _live_segments(spark: SparkSession, path: str) -> list[Segment]:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when the table has a committed version."""
-    return bool(_live_segments(spark, path))
+    return bool(live_segments(spark, path))
 
 
 def has_tag(spark: SparkSession, path: str, tag: str) -> bool:
@@ -200,7 +200,7 @@ def append_table(
 
     Appending to a folder with no version yet starts the table."""
     spark = df.sparkSession
-    live = _live_segments(spark, path)
+    live = live_segments(spark, path)
     written = _write_segment(df, path, "append" if live else "base", tag, partition_by)
     if len(live) >= FOLD_AFTER:
         # The tag goes along, so a retried batch still finds itself done.
@@ -216,7 +216,7 @@ def merge_rows(df: DataFrame, path: str, keys: list[str], *, tag: str | None = N
     some merges the table is written as one version again."""
     spark = df.sparkSession
     written = _write_segment(df, path, "merge", tag, None, keys)
-    if len(_live_segments(spark, path)) > FOLD_AFTER:
+    if len(live_segments(spark, path)) > FOLD_AFTER:
         _write_segment(read_table(spark, path), path, "base", tag, None)
     return written
 
@@ -240,7 +240,7 @@ def read_segment(spark: SparkSession, seg_path: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table at ``path``."""
-    live = _live_segments(spark, path)
+    live = live_segments(spark, path)
     if not live:
         raise FileNotFoundError(f"no committed table at {path}")
     frames = [_read_segment(spark, s) for s in live]
