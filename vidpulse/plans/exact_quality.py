@@ -41,7 +41,7 @@ _EXACT = "decimal(38,15)"
 _PAIR = ["user_id", "video_id"]
 _SIGNALS = ("like", "share", "watch")
 #: Batches after which the parts of each pair and video are added up.
-FOLD_AFTER = 20
+FOLD_AFTER = 12
 
 
 def pair_parts(events: DataFrame) -> DataFrame:

@@ -243,6 +243,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     live = live_segments(spark, path)
     if not live:
         raise FileNotFoundError(f"no committed table at {path}")
+    if len(live) > 1 and all(s.kind != "merge" for s in live):
+        schemas = {_read_text(spark, f"{s.path}/{_SCHEMA_FILE}") for s in live}
+        if len(schemas) == 1:  # one scan, however many segments
+            return spark.read.schema(T.StructType.fromJson(json.loads(schemas.pop()))).parquet(*[s.path for s in live])
     frames = [_read_segment(spark, s) for s in live]
     merges = [(s, f) for s, f in zip(live, frames) if s.kind == "merge"]
     if not merges:
