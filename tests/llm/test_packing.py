@@ -11,15 +11,16 @@ from vidpulse.llm import packing
 from vidpulse.llm.batches import split_words
 from vidpulse.llm.queries import tokenizer_definition
 
-ODD_TEXTS = ["", " ", "  ", "a  b", "a   b ", "\n a\n\nb \t c", "a   b", "it's 12 o'clock!!  ", "<|endoftext|> x", "été ñandú", "   ", "x\n", " \n x", "a'll. b's' c'. d“. e_ f². &&& g.###", "don't\n'tis"]
+ODD_TEXTS = ["", " ", "  ", "a  b", "a   b ", "\n a\n\nb \t c", "a   b", "it's 12 o'clock!!  ", "<|endoftext|> x", "a<|endoftext|>b.<|endoftext|>", "été ñandú", "   ", "x\n", " \n x", "a'll. b's' c'. d“. e_ f². &&& g.###", "don't\n'tis"]
 
 
 def test_words_give_the_same_ids_as_whole_texts():
     whole = Tokenizer.from_str(tokenizer_definition())
-    whole.encode_special_tokens = True
     by_word = packing.WordTokenizer(tokenizer_definition())
     for text, ids in zip(ODD_TEXTS, by_word.encode(ODD_TEXTS)):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    end = whole.token_to_id("<|endoftext|>")
+    assert np.frombuffer(by_word.encode(["so <|endoftext|>, it ends"])[0], "<u4").tolist().count(end) == 1
 
 
 @settings(max_examples=200, deadline=None)
@@ -33,7 +34,6 @@ def test_every_id_lies_in_one_gapless_place(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, length string").repartition(4)
     rows = packing.pack(docs, tokenizer_definition()).collect()
     whole = Tokenizer.from_str(tokenizer_definition())
-    whole.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in rows:
         by_doc[r.doc_id].append(r)

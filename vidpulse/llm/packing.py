@@ -46,12 +46,14 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        """A word and the marks after it, which the vocabulary never joins."""
+    def _parts(self, word: str) -> tuple[str, str]:
+        """A word and the marks after it, which the vocabulary never joins. The name
+        of a special token is one id, so a word that holds one stays whole."""
+        if any(name in word for name in self.special):
+            return word, ""
         stem = word.rstrip(punctuation)
         return (stem, word[len(stem) :]) if stem and stem[-1].isalnum() else (word, "")
 
