@@ -55,11 +55,11 @@ def term_counts(docs: DataFrame) -> DataFrame:
     """Occurrences and documents of every term by language and source: lang,
     source, term (UTF-8 bytes), n, docs. Tasks count before the shuffle."""
 
-    def rows(held) -> pa.RecordBatch:
-        flat = [(lang, source, t, n, inside[t]) for (lang, source), (found, inside) in held.items() for t, n in found.items()]
-        kinds = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
-        columns = list(zip(*flat)) or [[]] * 5
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[*_GROUP, "term", "n", "docs"])
+    def rows(held) -> Iterator[pa.RecordBatch]:
+        for (lang, source), (found, inside) in held.items():
+            of = lambda text: pa.repeat(pa.scalar(text, pa.string()), len(found))
+            counts = [pa.array(list(x), pa.int64()) for x in (found.values(), map(inside.__getitem__, found))]
+            yield pa.RecordBatch.from_arrays([of(lang), of(source), pa.array(list(found), pa.binary()), *counts], names=[*_GROUP, "term", "n", "docs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = defaultdict(lambda: (Counter(), Counter()))
@@ -70,9 +70,9 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 found.update(words)
                 inside.update(set(words))
             if sum(len(found) for found, _ in held.values()) > _HELD_TERMS:
-                yield rows(held)
+                yield from rows(held)
                 held.clear()
-        yield rows(held)
+        yield from rows(held)
 
     partial = docs.select(*_GROUP, "text").mapInArrow(run, "lang string, source string, term binary, n long, docs long")
     # One shuffle serves this count and the language's own.
@@ -100,6 +100,8 @@ def skyband(n: np.ndarray, lang_n: np.ndarray, place: np.ndarray, k: int) -> np.
     starts = np.maximum.accumulate(np.where(same, np.arange(len(order)), 0))
     order = order[np.arange(len(order)) - starts < k]  # of equal counts, the first k
     kept = np.empty(0, np.int64)
+    lang_n = np.unique(lang_n, return_inverse=True)[1].astype(np.int32)  # smaller numbers compare faster
+    place = place.astype(np.int32)
     for i in range(0, len(order), 512):
         block = order[i : i + 512]
         dominated = np.zeros(len(block), np.int64)
