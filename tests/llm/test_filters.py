@@ -36,6 +36,15 @@ def test_longest_rule_then_the_list_decides(spark):
     assert url_filter.judge(pages.limit(0), SITE_RULES, listed.limit(0)).count() == 0
 
 
+def test_visit_parameters_make_no_difference(spark):
+    listed = spark.createDataFrame([("http://s.org/p?id=2",), ("http://s.org/q?ref=x",)], "url string")
+    same = ["http://s.org/p?utm_source=a&id=2", "http://s.org/p?id=2&gclid=7#top", "http://s.org/q", "http://s.org/q/?fbclid=1&ref=2"]
+    other = ["http://s.org/p", "http://s.org/p?id=3", "http://s.org/p?id=2&page=1", "http://s.org/q?utm_source=a&id=2"]
+    pages = spark.createDataFrame(list(enumerate(same + other)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge(pages, [], listed).collect()}
+    assert [got[i] for i in range(8)] == ["block"] * 4 + ["allow"] * 4
+
+
 def test_a_full_filter_changes_no_verdict(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "MAX_BLOCKS", 1)
     pages = spark.range(3000).selectExpr("id AS page_id", "concat('http://s.org/', id) AS url")

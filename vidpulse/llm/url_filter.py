@@ -54,6 +54,7 @@ def canonical(url: Column) -> Column:
     """The URL without scheme, ``www.``, fragment, visit parameters and final
     slash; empty where it has no ``://``."""
     query = F.regexp_replace(F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1), _VISIT, "")
+    query = F.regexp_replace(query, "^&", "?")  # the first parameter may be gone
     return F.coalesce(
         F.concat(F.regexp_replace(host_of(url), r"^www\.", ""), F.regexp_replace(path_of(url), r"/$", ""), query), F.lit("")
     )
