@@ -1,5 +1,6 @@
 """URL verdicts, licence notices and quality rules against plain Python."""
 
+import random
 import re
 from collections import Counter
 
@@ -78,6 +79,30 @@ def test_licence_places_equal_a_plain_search(spark):
     assert licenses.scan(docs.limit(0)).count() == 0
 
 
+def _has_template(words, text, phrase):
+    """Whether the words hold the template as a whole."""
+    wanted = text.split()
+    return any(words[k : k + len(wanted)] == wanted for k in range(len(words)))
+
+
+def test_whole_notices_match_and_scattered_words_do_not(spark):
+    rng = random.Random(4)
+    texts = [f"x {text.upper()}. y" for _, text, _ in licenses.TEMPLATES]
+    texts += [" ".join(rng.sample(text.split(), len(text.split()))) for _, text, _ in licenses.TEMPLATES]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    got = {r.doc_id: r for r in licenses.scan(spark.createDataFrame(rows + rows[:1], "doc_id long, text string")).collect()}
+    for i, text in rows:
+        words = re.findall(r"\w+", text.lower())
+        own = {label for label, *template in licenses.TEMPLATES if _has_template(words, *template)}
+        assert set(filter(None, got[i].labels.split(","))) == own | set(filter(None, got[i].base_labels.split(","))), text
+
+
+def test_a_very_long_text_of_licence_words(spark):
+    text = "general license public gnu permission granted " * 35_000 + "subject to the terms of the mozilla public license"
+    (row,) = licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert (row.n_words, row.n_base, row.labels) == (210_009, 0, "mpl")
+
+
 def _plain_counts(text):
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", text or "") if w]
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
@@ -101,3 +126,17 @@ def test_quality_counts_and_verdicts(spark):
     left = quality_rules.keep_good(docs)
     assert left.columns == docs.columns and left.count() == 250
     assert quality_rules.judge(docs.limit(0)).count() == 0 and quality_rules.keep_good(docs.limit(0)).count() == 0
+
+
+def test_each_source_has_its_own_limits(spark):
+    """A third of one source's clean texts are rich in symbols; the other has none."""
+    def text(i, every):
+        return " ".join(f"w{i}x{k}" + ("#" if every and k % every == 0 else "") for k in range(80))
+
+    rows = [(i, text(i, 2 if i % 3 == 0 else 0), "en", "tables") for i in range(300)]
+    rows += [(1000 + i, text(i, 0), "en", "prose") for i in range(300)]
+    rows += [(2000, text(7, 2), "en", "prose")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_rules.judge(docs).where("NOT kept").collect()} == {2000}
+    limits = {r.t_source: r.max_symbol_share for r in quality_rules.thresholds(quality_rules.measure_documents(docs)).collect()}
+    assert limits["tables"] > 2 * limits["prose"]

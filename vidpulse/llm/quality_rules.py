@@ -22,10 +22,10 @@ MIN_WORDS = 50
 MAX_REPEAT_SHARE = 0.5
 #: Documents a group needs for thresholds of its own.
 MIN_GROUP = 200
-#: The fence lies this many spreads (median minus lower quartile, or upper
-#: quartile minus median if that is less) above the median, but never closer
-#: to it than the share's margin.
-SPREADS = 8.0
+#: The fence starts from this quantile of the group. It lies ``SPREADS`` times the
+#: quantile's distance from the median above it, or the share's margin if that is more.
+UPPER = 0.8
+SPREADS = 2.0
 #: Measured shares and their least margins.
 SHARES = {"symbol_share": 0.03, "shout_share": 0.25, "repeat_share": 0.25, "dup_line_share": 0.5}
 
@@ -101,8 +101,8 @@ def _shares() -> dict[str, Column]:
 
 
 def _fence(sketch: Column, margin: float) -> Column:
-    low, mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
-    return mid + F.greatest(F.lit(SPREADS) * F.least(mid - low, high - mid), F.lit(margin))
+    mid, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, UPPER))
+    return high + F.greatest(F.lit(SPREADS) * (high - mid), F.lit(margin))
 
 
 def thresholds(measured: DataFrame) -> DataFrame:
