@@ -2,7 +2,9 @@
 
 import random
 
+import numpy as np
 import pytest
+
 from vidpulse.llm import suffix_dedup
 
 
@@ -56,3 +58,20 @@ def test_odd_rows_and_text_output(spark):
     assert {r.spans: r.text for r in found.collect()} == {1: passage, 2: "ab", 3: other, 4: None, 5: "é"}
     assert found.count() == 6
     assert suffix_dedup.remove_repeats(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_factor_lengths_equal_a_plain_search():
+    rng = random.Random(5)
+    text = lambda: "".join(rng.choices("ab", [9, 1], k=rng.randint(100, 160))).encode()
+    texts = [text() for _ in range(12)] + [b"a" * 150, b"\0" * 120]
+    texts += texts[2:4]
+    grams = np.array([-5] * 7 + [3] * 9)
+    number, offset, factors = suffix_dedup.previous_factors(grams, texts)
+    windows = [(grams[t], texts[t][k : k + 100]) for t, k in zip(number, offset)]
+    assert len(windows) == sum(len(t) - 99 for t in texts)
+
+    def shared(a, b):
+        return next((i for i in range(100) if a[i] != b[i]), 100)
+
+    for i, (gram, window) in enumerate(windows):
+        assert factors[i] == max((shared(window, w) for g, w in windows[:i] if g == gram), default=0)

@@ -11,9 +11,9 @@ array for everything, equal strings are first brought together:
    that are keyed by it, and only runs with a common key can share a window.
 2. A run that occurs earlier as a whole is removed at once.
 3. Runs that share their gram but differ are fetched as text. For each gram, the
-   suffixes that start their windows are sorted, and a window goes if the
-   nearest smaller position before or after it in that order, its longest
-   previous factor, agrees with it over ``LENGTH`` bytes.
+   suffixes that start their windows are sorted. In that order, the nearest
+   smaller positions before and after a suffix are where its longest previous
+   factor starts, and a window goes if that factor reaches ``LENGTH`` bytes.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ LENGTH = 100
 GRAM = 24
 GRAMS = LENGTH - GRAM + 1
 #: Different runs of one gram whose suffixes are sorted together, which takes a
-#: task up to 8 KB for each. The windows of a more common gram are compared by
-#: their hashes, in any number of tasks.
+#: task up to 8 KB for each. The windows of a more common gram are grouped by
+#: their bytes instead, in any number of tasks.
 CROWD = 5000
 #: Bytes hashed at a time. Runs may end there, which changes no result.
 BLOCK = 1 << 20
@@ -184,14 +184,40 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def previous_factors(grams: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, offset) of each window with an earlier equal one.
-
-    The texts of one gram stand together, in corpus order. All suffixes that
-    start a window are sorted by gram and their first ``LENGTH`` bytes. In that
-    order a window's longest previous factor reaches ``LENGTH`` exactly if the
-    nearest smaller position on either side belongs to the same stretch of
-    equal beginnings, that is, if the window isn't the stretch's first."""
+def _shared_bytes(suffixes: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """How many first bytes each suffix has in common with the one before it in ``order``."""
+    shared = [np.zeros(1, np.int64)]
+    for at in range(0, len(order) - 1, 1 << 16):
+        rows = suffixes[order[at : at + (1 << 16) + 1]]
+        differ = rows[1:] != rows[:-1]
+        shared.append(np.where(differ.any(axis=1), differ.argmax(axis=1), rows.shape[1]))
+    return np.concatenate(shared)
+
+
+def _smaller_before(order: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """For each place of ``order``, the bytes its suffix shares with that of the
+    nearest place before it that holds a smaller position, or 0.
+
+    All places look one back at first. Whoever finds a larger position there goes on
+    to where that place looks, as nothing in between is smaller."""
+    seen = np.concatenate([[-1], order])  # place 0 ends every search
+    look = np.maximum(np.arange(len(seen)) - 1, 0)
+    least = np.concatenate([[0], shared])
+    open_ = np.flatnonzero(seen[look] > seen)
+    while len(open_):
+        there = look[open_]
+        least[open_] = np.minimum(least[open_], least[there])
+        look[open_] = look[there]
+        open_ = open_[seen[look[open_]] > seen[open_]]
+    return np.where(look > 0, least, 0)[1:]
+
+
+def previous_factors(grams: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, offset, length): the longest previous factor of each window start.
+
+    That is the longest string there, up to ``LENGTH`` bytes, that also starts a
+    window earlier among the texts of the same gram. The texts of one gram stand
+    together, in corpus order."""
     sizes = np.array([len(t) - LENGTH + 1 for t in texts])
     data = np.frombuffer(b"".join(texts), np.uint8)
     begins = np.cumsum([0] + [len(t) for t in texts[:-1]])
@@ -200,11 +226,12 @@ def previous_factors(grams: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray,
     suffixes = np.empty((len(text), 8 + LENGTH), np.uint8)
     suffixes[:, :8] = grams[text].astype(">i8").view(np.uint8).reshape(-1, 8)
     suffixes[:, 8:] = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[begins[text] + offset]
-    keys = suffixes.view(f"V{8 + LENGTH}").ravel()
     order = np.argsort(suffixes.view(f"S{8 + LENGTH}").ravel(), kind="stable")
-    again = order[1:][keys[order][1:] == keys[order][:-1]]
-    again.sort()
-    return text[again], offset[again]
+    shared = np.maximum(_shared_bytes(suffixes, order) - 8, 0)
+    after = np.append(shared[1:], 0)[::-1]
+    factors = np.empty(len(order), np.int64)
+    factors[order] = np.maximum(_smaller_before(order, shared), _smaller_before(order[::-1], after)[::-1])
+    return text, offset, factors
 
 
 def _whole_grams(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.Table]:
@@ -235,7 +262,8 @@ def _sorted_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         # A document that is listed twice isn't earlier than itself.
         own = np.flatnonzero(np.concatenate([[True], (rows[:, 1:] != rows[:, :-1]).any(axis=0)]))
         texts = table.column("run").take(pa.array(own)).to_pylist()
-        text, offset = previous_factors(rows[0][own], texts)
+        text, offset, factors = previous_factors(rows[0][own], texts)
+        text, offset = text[factors == LENGTH], offset[factors == LENGTH]
         new = np.concatenate([[True], (text[1:] != text[:-1]) | (offset[1:] != offset[:-1] + 1)])[: len(text)]
         begin = np.flatnonzero(new)
         length = np.diff(np.append(begin, len(text)))
@@ -255,10 +283,14 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         begins = np.cumsum([0] + [len(t) for t in texts[:-1]])
         text = np.repeat(np.arange(len(texts)), sizes)
         offset = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        h = _Hashes(data).windows(begins[text] + offset)
+        windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[begins[text] + offset]
         yield pa.RecordBatch.from_arrays(
-            [_signed(h), b.column("doc").take(pa.array(text)), pa.array(b.column("first").to_numpy()[text] + offset)],
-            names=["whole", "doc", "first"],
+            [
+                pa.FixedSizeBinaryArray.from_buffers(pa.binary(LENGTH), len(text), [None, pa.py_buffer(windows)]).cast(pa.binary()),
+                b.column("doc").take(pa.array(text)),
+                pa.array(b.column("first").to_numpy()[text] + offset),
+            ],
+            names=["window", "doc", "first"],
         )
 
 
@@ -284,11 +316,11 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
         .sortWithinPartitions("gram", "doc", "first")
         .mapInArrow(_sorted_suffixes, f"doc {key}, first long, size int")
     )
-    single = texts.join(crowded, "gram", "left_semi").mapInArrow(_single_windows, f"whole long, doc {key}, first long")
+    single = texts.join(crowded, "gram", "left_semi").mapInArrow(_single_windows, f"window binary, doc {key}, first long")
     place = F.struct("doc", "first")
-    leaders = single.groupBy("whole").agg(F.min(place).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    by_hash = single.join(leaders, "whole").where(F.col("leader") < place).select("doc", "first", F.lit(LENGTH).alias("size"))
-    return marked.where("again").select("doc", "first", "size").union(by_suffix).union(by_hash)
+    leaders = single.groupBy("window").agg(F.min(place).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    by_bytes = single.join(leaders, "window").where(F.col("leader") < place).select("doc", "first", F.lit(LENGTH).alias("size"))
+    return marked.where("again").select("doc", "first", "size").union(by_suffix).union(by_bytes)
 
 
 def _remaining(text: bytes, spans: list[dict]) -> tuple[int, int, bytes]:
