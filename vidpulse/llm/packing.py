@@ -12,6 +12,7 @@ then find their place in it by their rank among those of their length.
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -46,29 +47,47 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, names)) or "(?!)").search
+        space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]
+        self.begins_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.begins_word[[i for t, i in self.tokenizer.get_vocab().items() if t.startswith(space)]] = True
         self.known: dict[str, bytes] = {}
 
     def _parts(self, word: str) -> tuple[str, str]:
         """A word and the marks after it, which the vocabulary never joins. The name
         of a special token is one id, so a word that holds one stays whole."""
-        if any(name in word for name in self.special):
-            return word, ""
         stem = word.rstrip(punctuation)
-        return (stem, word[len(stem) :]) if stem and stem[-1].isalnum() else (word, "")
+        if not stem or not stem[-1].isalnum() or self.special(word):
+            return word, ""
+        return stem, word[len(stem) :]
+
+    def _learn(self, new: list[str]) -> None:
+        """Encodes words. Plain ones, a space and then letters or digits, go as running
+        text, in which each begins with the next id that stands for a space."""
+        plain = [w for w in new if w[:1] == " " and w[1:].isalnum()]
+        for at in range(0, len(plain), 2000):
+            part = plain[at : at + 2000]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            begins = (np.flatnonzero(self.begins_word[ids]) * _ID).tolist()
+            data = ids.tobytes()
+            self.known.update(zip(part, map(data.__getitem__, map(slice, begins, [*begins[1:], len(data)])), strict=True))
+        other = [w for w in new if w not in self.known]
+        for at in range(0, len(other), 10_000):
+            part = other[at : at + 10_000]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         split = [split_words(t) for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        unseen = {w: self._parts(w) for words in split for w in words if w not in self.known}
-        new = list({p for parts in unseen.values() for p in parts} - self.known.keys())
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        for word, (stem, marks) in unseen.items():
+        unseen = set().union(*split).difference(self.known)
+        marked = {w: self._parts(w) for w in unseen if not w[-1:].isalnum()}
+        unseen.difference_update(marked)
+        self._learn(list(unseen.union(*marked.values()).difference(self.known)))
+        for word, (stem, marks) in marked.items():
             self.known[word] = self.known[stem] + self.known[marks]
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
