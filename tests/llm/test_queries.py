@@ -29,3 +29,11 @@ def test_learnt_jobs_hold_out_their_folds(spark):
     assert all(r.held_out == (fold(r.doc_id, 5) == 0) and 0 <= r.score <= 1 for r in languages)
     scores = queries.document_quality_scores(spark, source).collect()
     assert all(r.held_out == (fold(r.doc_id, 4) == 2) and r.predicted == int(r.score >= 0.7) for r in scores)
+
+
+def test_segmentations_decode_to_the_documents(spark):
+    source = f"{data_dir()}/odd"
+    docs = spark.read.parquet(f"{source}/documents.parquet").selectExpr("doc_id", "sha2(text, 256) AS text_sha256")
+    found = queries.document_pieces(spark, source).join(docs, "doc_id")
+    assert found.count() == docs.count()
+    assert found.where("NOT (decoded_sha256 <=> text_sha256)").count() == 0

@@ -18,6 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -53,7 +54,7 @@ class PieceSampler:
 
     def __init__(self, model: bytes, sharpness: float = SHARPNESS):
         sp = SentencePieceProcessor(model_proto=model)
-        self.bytes_of: list[bytes] = []
+        bytes_of: list[bytes] = []
         self.byte_ids = np.zeros(256, np.int32)
         #: By length and hash: every piece, and with id -1 every start of one.
         by_length: dict[int, dict[int, tuple[int, float]]] = {}
@@ -61,9 +62,9 @@ class PieceSampler:
             piece = sp.id_to_piece(i)
             if sp.is_byte(i):
                 self.byte_ids[int(piece[1:-1], 16)] = i
-                self.bytes_of.append(bytes([int(piece[1:-1], 16)]))
+                bytes_of.append(bytes([int(piece[1:-1], 16)]))
             elif sp.is_control(i) or sp.is_unknown(i):
-                self.bytes_of.append(b"")
+                bytes_of.append(b"")
             else:
                 text = piece.replace("▁", " ")
                 # Scores of merge-based models are ranks; by Zipf's law a
@@ -74,7 +75,8 @@ class PieceSampler:
                     h = (h * int(_HASH) + ord(c)) % (1 << 64)
                     by_length.setdefault(n, {}).setdefault(h, (-1, 0.0))
                 by_length[len(text)][h] = (i, weight)
-                self.bytes_of.append(text.encode())
+                bytes_of.append(text.encode())
+        self.bytes_of = pa.array(bytes_of, pa.large_binary())
         self.known = {}
         for n, found in sorted(by_length.items()):
             hashes = sorted(found)
@@ -185,9 +187,15 @@ class PieceSampler:
             pieces, per_text = ids, np.bincount(owner, width, len(texts)).astype(np.int64)
         return pieces.astype(np.int32), per_text
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that any segmentation came from."""
-        return b"".join(map(self.bytes_of.__getitem__, ids))[1:].decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray, lengths: np.ndarray) -> list[str]:
+        """The texts that any segmentations came from: the reverse of ``encode``."""
+        if not len(ids):
+            return [""] * len(lengths)
+        spelled = self.bytes_of.take(pa.array(ids))
+        _, offsets, data = spelled.buffers()
+        places = np.frombuffer(offsets, np.int64)[np.concatenate([[0], np.cumsum(lengths)])].tolist()
+        data = memoryview(data)
+        return [str(data[a + 1 : b], "utf-8", "replace") for a, b in zip(places, places[1:])]  # less the opening space
 
 
 @lru_cache(maxsize=1)
@@ -219,7 +227,7 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
-    """doc_id and the text of each row of ``encode``; null ids give null."""
+    """doc_id, ids and the text of each row of ``encode``; null ids give null."""
     kind = encoded.schema["doc_id"].dataType.simpleString()
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
@@ -228,7 +236,11 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
         for b in batches:
             for k in range(0, b.num_rows, 500):
                 part = b.slice(k, 500)
-                texts = [None if ids is None else sampler.decode(ids) for ids in part.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, text string")
+                ids = part.column("ids")
+                some = ids.is_valid().to_numpy(zero_copy_only=False)
+                found = np.full(len(part), None)
+                lengths = pc.list_value_length(ids.drop_null()).to_numpy()
+                found[some] = sampler.decode(ids.flatten().to_numpy(), lengths)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())], names=["doc_id", "ids", "text"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, text string")

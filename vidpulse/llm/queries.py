@@ -122,9 +122,11 @@ def piece_model(folder: str | None = None) -> bytes:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """A sampled segmentation of every document."""
-    found = pieces.encode(_read(spark, folder, "documents"), piece_model())
-    return found.select("doc_id", F.size("ids").alias("n_pieces"), "ids")
+    """A sampled segmentation of every document, and the digest of the text that
+    decoding it gives, by which readers can tell that nothing was lost."""
+    model = piece_model()
+    found = pieces.decode(pieces.encode(_read(spark, folder, "documents"), model), model)
+    return found.select("doc_id", F.size("ids").alias("n_pieces"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
