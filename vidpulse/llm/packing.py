@@ -34,7 +34,8 @@ WINDOW = 2048
 END = 1
 #: Sweeps of the least-squares solver over all combinations.
 SWEEPS = 12
-KNOWN_WORDS = 400_000
+#: Words whose ids a task remembers, at about 200 bytes each.
+KNOWN_WORDS = 1_500_000
 
 _ID = 4  # bytes
 
@@ -81,9 +82,10 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         split = [split_words(t) for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        unseen = set().union(*split).difference(self.known)
+        words = set().union(*split)
+        if len(self.known) > KNOWN_WORDS:  # frequent words are among those at hand, and stay
+            self.known = {w: self.known[w] for w in words if w in self.known}
+        unseen = words.difference(self.known)
         marked = {w: self._parts(w) for w in unseen if not w[-1:].isalnum()}
         unseen.difference_update(marked)
         self._learn(list(unseen.union(*marked.values()).difference(self.known)))
