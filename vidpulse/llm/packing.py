@@ -44,7 +44,9 @@ class WordTokenizer:
     """Ids of whole texts, by words that are encoded once and remembered.
 
     The vocabulary never joins what a single space begins with what precedes
-    it, so texts can be cut before such spaces without changing any id."""
+    it, so texts can be cut before such spaces without changing any id. Nearly all
+    words follow a single space and are known by what comes after it. Any other
+    part of a text is known by a space and then itself."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -60,28 +62,38 @@ class WordTokenizer:
         of a special token is one id, so a word that holds one stays whole."""
         stem = word.rstrip(punctuation)
         if not stem or not stem[-1].isalnum() or self.special(word):
-            return word, ""
-        return stem, word[len(stem) :]
+            return word, " "
+        return stem, " " + word[len(stem) :]
 
     def _learn(self, new: list[str]) -> None:
-        """Encodes words. Plain ones, a space and then letters or digits, go as running
+        """Encodes words. Plain ones, letters or digits after a space, go as running
         text, in which each begins with the next id that stands for a space."""
-        plain = [w for w in new if w[:1] == " " and w[1:].isalnum()]
+        plain = [w for w in new if w.isalnum()]
         for at in range(0, len(plain), 2000):
             part = plain[at : at + 2000]
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)[0].ids, "<u4")
             begins = (np.flatnonzero(self.begins_word[ids]) * _ID).tolist()
             data = ids.tobytes()
             self.known.update(zip(part, map(data.__getitem__, map(slice, begins, [*begins[1:], len(data)])), strict=True))
         other = [w for w in new if w not in self.known]
         for at in range(0, len(other), 10_000):
             part = other[at : at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+            texts = [w[1:] if w[:1] == " " else " " + w for w in part]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
                 self.known[word] = np.array(found.ids, "<u4").tobytes()
 
+    @staticmethod
+    def _split(text: str) -> list[str]:
+        """What the words of a text are known by."""
+        parts = text.split(" ")
+        if "" not in parts[1:]:
+            parts[0] = " " + parts[0]
+            return parts
+        return [w[1:] if w[:1] == " " and w[1:2].strip(" ") else " " + w for w in split_words(text)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        split = [split_words(t) for t in texts]
+        split = [self._split(t) for t in texts]
         words = set().union(*split)
         if len(self.known) > KNOWN_WORDS:  # frequent words are among those at hand, and stay
             self.known = {w: self.known[w] for w in words if w in self.known}
