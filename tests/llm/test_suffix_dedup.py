@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from vidpulse.llm import suffix_dedup
+from vidpulse.session import session_settings
 
 
 def _plain(rows):
@@ -48,6 +49,28 @@ def test_removed_bytes_equal_a_plain_search(spark, monkeypatch, crowd, block):
     assert got == _plain(rows)
 
 
+def test_windows_of_a_gram_meet_also_where_joins_are_planned_for_large_tables(spark, monkeypatch):
+    """Spark then broadcasts small sides only once it knows their size."""
+    monkeypatch.setattr(suffix_dedup, "CROWD", 12)
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefgh", k=9))
+    passages = [" ".join(word() for _ in range(14)) for _ in range(30)]
+    # Made-up texts: the first passage stands in many, always with other words around it.
+    texts = [f"{word()} {passages[0] if i % 3 else passages[i % 30]} {word()} {word()}" for i in range(300)]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+        # Several tasks write and read the small files.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "4000",
+    }
+    with session_settings(spark, large):
+        found = suffix_dedup.remove_repeats(docs).collect()
+    assert {r["row"].doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == _plain(rows)
+
+
 def test_odd_rows_and_text_output(spark):
     passage = "".join(chr(0xE0 + i * i % 29) for i in range(29)) + "".join(chr(0x3B1 + i * 7 % 23) for i in range(23))
     other = " ".join(map(str, range(60)))

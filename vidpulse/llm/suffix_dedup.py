@@ -179,8 +179,9 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         b.column("doc").take(pa.array([i] * len(part))),
                         pa.array([r["first"] for r in part], pa.int64()),
                         pa.array([text[r["first"] : r["first"] + r["size"]] for r in part], pa.binary()),
+                        pa.array([r["crowded"] for r in part], pa.bool_()),
                     ],
-                    names=["gram", "doc", "first", "run"],
+                    names=["gram", "doc", "first", "run", "crowded"],
                 )
 
 
@@ -301,25 +302,28 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     key = rows.schema["doc"].dataType.simpleString()
     found = rows.mapInArrow(_find_runs, f"gram long, whole long, doc {key}, first long, size int, known boolean")
     marked = written(_compared(found), "shared-runs")
-    open_runs = (
-        marked.where("NOT again").groupBy("doc").agg(F.collect_set(F.struct("gram", "first", "size")).alias("runs"))
-    )
+    run = F.struct("gram", "first", "size", (F.col("rivals") > CROWD).alias("crowded"))
+    open_runs = marked.where("NOT again").groupBy("doc").agg(F.collect_set(run).alias("runs"))
     texts = written(
         rows.join(open_runs.hint("shuffle_hash"), "doc").select("doc", "text", "runs")
-        .mapInArrow(_cut_out, f"gram long, doc {key}, first long, run binary"),
+        .mapInArrow(_cut_out, f"gram long, doc {key}, first long, run binary, crowded boolean"),
         "run-texts",
     )
-    crowded = marked.where(f"NOT again AND rivals > {CROWD}").select("gram").distinct()
+    # No join may stand right before this: Spark could then leave the rows as the join
+    # deals them, which may part those of one gram.
     by_suffix = (
-        texts.join(crowded, "gram", "left_anti")
+        texts.where("NOT crowded")
         .repartition("gram")
         .sortWithinPartitions("gram", "doc", "first")
         .mapInArrow(_sorted_suffixes, f"doc {key}, first long, size int")
     )
-    single = texts.join(crowded, "gram", "left_semi").mapInArrow(_single_windows, f"window binary, doc {key}, first long")
     place = F.struct("doc", "first")
-    leaders = single.groupBy("window").agg(F.min(place).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    by_bytes = single.join(leaders, "window").where(F.col("leader") < place).select("doc", "first", F.lit(LENGTH).alias("size"))
+    by_bytes = (
+        texts.where("crowded").mapInArrow(_single_windows, f"window binary, doc {key}, first long")
+        .withColumn("leader", F.min(place).over(Window.partitionBy("window")))
+        .where(F.col("leader") < place)
+        .select("doc", "first", F.lit(LENGTH).alias("size"))
+    )
     return marked.where("again").select("doc", "first", "size").union(by_suffix).union(by_bytes)
 
 
