@@ -71,6 +71,22 @@ def test_windows_of_a_gram_meet_also_where_joins_are_planned_for_large_tables(sp
     assert {r["row"].doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == _plain(rows)
 
 
+def test_runs_sorted_in_parts_give_the_same_windows(monkeypatch):
+    rng = random.Random(8)
+    passage = "".join(rng.choices("abcdefgh", k=180)).encode()
+    gram = suffix_dedup.runs(np.frombuffer(passage, np.uint8), np.ones(81, bool))
+    first, last = int(gram[2][0]), int(gram[3][0])
+    texts = []
+    for _ in range(60):
+        a, b = sorted(rng.choices(range(first, last + 1), k=2))
+        texts.append(passage[a : b + 100])
+    grams = np.full(60, 4)
+    whole = suffix_dedup.repeated_windows(grams, texts)
+    assert len(whole[0])
+    monkeypatch.setattr(suffix_dedup, "SORTED", 7)
+    assert np.array_equal(suffix_dedup.repeated_windows(grams, texts), whole)
+
+
 def test_odd_rows_and_text_output(spark):
     passage = "".join(chr(0xE0 + i * i % 29) for i in range(29)) + "".join(chr(0x3B1 + i * 7 % 23) for i in range(23))
     other = " ".join(map(str, range(60)))

@@ -33,10 +33,12 @@ LENGTH = 100
 #: Bytes of a gram; a window has this many grams.
 GRAM = 24
 GRAMS = LENGTH - GRAM + 1
-#: Different runs of one gram whose suffixes are sorted together, which takes a
-#: task up to 8 KB for each. The windows of a more common gram are grouped by
-#: their bytes instead, in any number of tasks.
-CROWD = 5000
+#: Runs whose suffixes are sorted at a time, which takes up to 8 KB for each. More
+#: of them are sorted in parts, by where in the window the gram stands.
+SORTED = 5000
+#: Different runs of one gram that a task holds. The windows of a more common gram
+#: are grouped by their bytes instead, in any number of tasks.
+CROWD = 100_000
 #: Bytes hashed at a time. Runs may end there, which changes no result.
 BLOCK = 1 << 20
 
@@ -235,6 +237,41 @@ def previous_factors(grams: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray,
     return text, offset, factors
 
 
+def _gram_places(texts: list[bytes]) -> np.ndarray:
+    """Where in each run the gram stands that its windows share."""
+    places = [np.empty(0, np.int64)]
+    for at in range(0, len(texts), SORTED):
+        windows = b"".join(t[:LENGTH] for t in texts[at : at + SORTED])
+        least = _Hashes(np.frombuffer(windows, np.uint8)).least_grams()[::LENGTH]
+        places.append(least - np.arange(len(least)) * LENGTH)
+    return np.concatenate(places)
+
+
+def repeated_windows(grams: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, offset), in order: windows that occur earlier among the runs of
+    the same gram, which stand together in corpus order.
+
+    Equal windows hold their gram at the same place, so many runs are sorted in parts,
+    each with the windows that hold it at neighbouring places."""
+    if len(texts) <= SORTED:
+        text, offset, factors = previous_factors(grams, texts)
+        return text[factors == LENGTH], offset[factors == LENGTH]
+    places, last = _gram_places(texts), np.array([len(t) - LENGTH for t in texts])
+    step = max(1, GRAMS * SORTED // len(texts))
+    found = []
+    for at in range(0, GRAMS, step):
+        begin, end = np.maximum(places - at - step + 1, 0), np.minimum(places - at, last)
+        some = np.flatnonzero(begin <= end)
+        if len(some):
+            parts = [texts[i][begin[i] : end[i] + LENGTH] for i in some]
+            text, offset, factors = previous_factors(grams[some], parts)
+            text, offset = some[text[factors == LENGTH]], offset[factors == LENGTH]
+            found.append(np.stack([text, begin[text] + offset]))
+    text, offset = np.concatenate(found, axis=1)
+    order = np.lexsort((offset, text))
+    return text[order], offset[order]
+
+
 def _whole_grams(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.Table]:
     """Ordered rows in tables of about ``rows``, never splitting a gram."""
     held: list[pa.RecordBatch] = []
@@ -263,8 +300,7 @@ def _sorted_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         # A document that is listed twice isn't earlier than itself.
         own = np.flatnonzero(np.concatenate([[True], (rows[:, 1:] != rows[:, :-1]).any(axis=0)]))
         texts = table.column("run").take(pa.array(own)).to_pylist()
-        text, offset, factors = previous_factors(rows[0][own], texts)
-        text, offset = text[factors == LENGTH], offset[factors == LENGTH]
+        text, offset = repeated_windows(rows[0][own], texts)
         new = np.concatenate([[True], (text[1:] != text[:-1]) | (offset[1:] != offset[:-1] + 1)])[: len(text)]
         begin = np.flatnonzero(new)
         length = np.diff(np.append(begin, len(text)))
