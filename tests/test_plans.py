@@ -74,3 +74,7 @@ def test_replay_does_not_shuffle_the_log_by_day(spark):
     p = plan(R.relation_batches_by_arrival_day(events(spark)))
     assert p.count("FileScan parquet") == 2
     assert "SortMergeJoin" not in p and "BroadcastHashJoin" in p
+
+
+def test_orphan_search_does_not_broadcast_the_watched_pairs(spark):
+    assert "BroadcastHashJoin" not in plan(R.orphan_engagements(events(spark)))

@@ -218,11 +218,12 @@ def orphan_engagements(events: DataFrame) -> DataFrame:
     so the relation ignores them; rows with a NULL id always qualify.
 
     The watched pairs are deduplicated before the anti join, so the join's
-    right side is one row per pair."""
+    right side is one row per pair. They grow with the log, but Spark estimates
+    parsed rows far too small and would broadcast them, so the join is a merge."""
     watches = events.where(F.col("event") == P.WATCH_EVENT)
     watched = engagement_rows(watches).where(F.col("valid_watch")).select(*KEYS).distinct()
     engaged = engagement_rows(events.where(F.col("event").isin(P.LIKE_EVENT, P.SHARE_EVENT)))
-    return engaged.join(watched, KEYS, "left_anti").select(
+    return engaged.join(watched.hint("merge"), KEYS, "left_anti").select(
         "event", "timestamp", "arrived_at", "user_id", "video_id"
     )
 
