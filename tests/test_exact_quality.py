@@ -68,5 +68,31 @@ def test_a_stopped_batch_counts_once(spark, folder, monkeypatch, stop_at):
     assert diff(spark_rows(store.read_table(spark, f"{folder}/{X.QUALITY}")), _rebuilt(spark, rows)) is None
 
 
+def test_waiting_batches_are_stored_together(spark, folder, monkeypatch):
+    """Parts and changes of all waiting days take one write each, and the quality table
+    after each day equals a rebuild."""
+    rows, appended, versions = _log(200, 3), [], {}
+    append, replace = store.append_table, store.replace_table
+
+    def appending(df, path, **options):
+        appended.append(path.rsplit("/", 1)[-1])
+        return append(df, path, **options)
+
+    def replacing(df, path, *, tag=None, **options):
+        versions[tag] = replace(df, path, tag=tag, **options)
+        return versions[tag]
+
+    monkeypatch.setattr(store, "KEPT_VERSIONS", 9)
+    monkeypatch.setattr(store, "append_table", appending)
+    monkeypatch.setattr(store, "replace_table", replacing)
+    X.take_in_by_day(spark, frame(spark, rows), folder)
+    assert appended == [X.PAIRS, X.CHANGES]
+    days = sorted({r[3].date() for r in rows})
+    assert list(versions) == [d.isoformat() for d in days]
+    for day in days[1::2]:
+        known = [r for r in rows if r[3].date() <= day]
+        assert diff(spark_rows(store.read_segment(spark, versions[day.isoformat()])), _rebuilt(spark, known)) is None, day
+
+
 def test_an_empty_log(spark, folder):
     assert X.take_in_by_day(spark, frame(spark, []), folder).count() == 0
