@@ -65,6 +65,22 @@ def test_far_tiles_never_meet(spark):
     assert similarity._meetings(loose, pivots, 0.005).count() == 12
 
 
+def test_meetings_shuffle_no_vectors(spark):
+    """Tiles that meet are read from their files; only the neighbours found move on."""
+    vectors = [[1.0, 0.5], [1.0, 1.0], [1.0, 2.0]]
+    rows = [(str(i), 0, 1.0, 1, [f"v{i}"], bytearray(np.float32(v).tobytes())) for i, v in enumerate(vectors)]
+    meetings = spark.createDataFrame([("0", "1"), ("0", "2"), ("2", "0")], "tile string, other string")
+    found = similarity._across(spark.createDataFrame(rows, similarity._PACKED), meetings, 1)
+    best = {r.uri: r.similar_uri for r in sorted(found.collect(), key=lambda r: r.similarity)}
+    assert best == {"v0": "v2", "v2": "v0"}
+
+    whole = similarity.similar_videos(spark.createDataFrame(_index("plain"), SCHEMA), tile=60)
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert "CartesianProduct" in plan and shuffled and all("hashpartitioning(uri#" in s or "hashpartitioning(tile#" in s for s in shuffled)
+    assert "CoGroup" not in plan
+
+
 def test_few_videos(spark):
     assert similarity.similar_videos(spark.createDataFrame([], SCHEMA)).count() == 0
     one = spark.createDataFrame([("a", "p", [1.0, 0.0])], SCHEMA)

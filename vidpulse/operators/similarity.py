@@ -10,10 +10,12 @@ most of it is left out where that provably changes nothing:
 3. Angles obey the triangle inequality: two videos cannot be closer than their
    pivots less their own distances from them. So a tile meets only those others
    that may hold a neighbour above its floor, by more than ``tolerance``.
-4. Each meeting passes on the ``k`` best per video, and the best of all stay.
+4. Each task passes on the ``k`` best per video that its meetings found, and the best
+   of all stay.
 
-Embeddings without any structure leave nothing out; every pair of tiles then meets
-once, in one matrix product.
+Embeddings without any structure leave nothing out; every pair of tiles then meets, in
+one matrix product. Tiles are read from their files for it, never shuffled, so the disk
+that this takes grows with the number of videos, not with the number of meetings.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
@@ -39,6 +42,7 @@ MAX_PIVOTS = 1024
 _ROWS = 512
 
 _FOUND = "uri string, similar_uri string, similarity double"
+_PACKED = "tile string, pivot int, radius double, n long, uris array<string>, directions binary"
 
 
 def video_directions(index: DataFrame) -> DataFrame:
@@ -81,11 +85,25 @@ def _angle(cosine: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosine, -1.0, 1.0))
 
 
-def _best(videos: pa.Table, others: pa.Table, k: int, same: bool = False, tile: str | None = None) -> pa.Table:
-    """The ``k`` most similar ``others`` of every video; with ``same``, row i of
-    both tables is the same video. ``tile`` is passed on."""
-    names, other_names = videos.column("uri"), others.column("uri").combine_chunks()
-    left, right = _matrix(videos.column("direction")), _matrix(others.column("direction"))
+def _packed(videos: pa.Table) -> pa.Table:
+    """One row for a whole tile, with its videos' names and directions."""
+    names = videos.column("uri").combine_chunks()
+    return pa.table({
+        "tile": videos.column("tile")[:1], "pivot": videos.column("pivot")[:1],
+        "radius": pa.array([pc.max(videos.column("angle")).as_py()], pa.float64()), "n": pa.array([len(names)], pa.int64()),
+        "uris": pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), names),
+        "directions": pa.array([_matrix(videos.column("direction")).tobytes()], pa.binary()),
+    })
+
+
+def _unpacked(names: pa.ListScalar, directions: pa.BinaryScalar) -> tuple[pa.Array, np.ndarray]:
+    return names.values, np.frombuffer(directions.as_buffer(), np.float32).reshape(len(names.values), -1)
+
+
+def _best(videos: tuple[pa.Array, np.ndarray], others: tuple[pa.Array, np.ndarray], k: int, same: bool = False) -> pa.Table:
+    """The ``k`` most similar ``others`` of every video, video by video; with ``same``,
+    both are the same videos."""
+    (names, left), (other_names, right) = videos, others
     k = min(k, len(right) - same)
     parts = []
     for first in range(0, len(left) if k else 0, _ROWS):
@@ -101,8 +119,54 @@ def _best(videos: pa.Table, others: pa.Table, k: int, same: bool = False, tile:
             "similarity": pa.array(exact.ravel()),
         }))
     none = pa.table({"uri": pa.array([], pa.string()), "similar_uri": pa.array([], pa.string()), "similarity": pa.array([], pa.float64())})
-    found = pa.concat_tables([none, *parts]).combine_chunks()
-    return found.append_column("tile", pa.array([tile] * len(found), pa.string()))
+    return pa.concat_tables([none, *parts]).combine_chunks()
+
+
+def _best_of_both(a: pa.Table, b: pa.Table, n: int, k: int) -> pa.Table:
+    """The ``k`` best of what ``_best`` found for the same ``n`` videos in two tiles."""
+    place = np.hstack([np.arange(len(a)).reshape(n, -1), len(a) + np.arange(len(b)).reshape(n, -1)])
+    both = pa.concat_tables([a, b]).combine_chunks()
+    scores = both.column("similarity").to_numpy()[place]
+    top = np.argsort(-scores, axis=1)[:, :k]
+    return both.take(pa.array(np.take_along_axis(place, top, 1).ravel()))
+
+
+def _within(tiles: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best neighbours of every video in its own tile."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for tile, *packed in zip(b.column("tile"), b.column("uris"), b.column("directions")):
+                videos = _unpacked(*packed)
+                found = _best(videos, videos, k, same=True)
+                yield from found.append_column("tile", pa.array([tile.as_py()] * len(found), pa.string())).to_batches()
+
+    return tiles.select("tile", "uris", "directions").mapInArrow(search, _FOUND + ", tile string")
+
+
+def _across(tiles: DataFrame, meetings: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best neighbours of every video in the tiles that its own one meets.
+
+    Each task reads some tiles and, one part of the files after another, those that
+    they meet."""
+    # Names of tiles only.
+    met = F.broadcast(meetings.groupBy("tile").agg(F.collect_list("other").alias("met")))
+    ours = tiles.select("tile", "uris", "directions").join(met, "tile")
+    theirs = tiles.select(F.col("tile").alias("other"), F.col("uris").alias("other_uris"), F.col("directions").alias("other_directions"))
+    pairs = ours.join(theirs.hint("shuffle_replicate_nl"), F.array_contains("met", F.col("other"))).drop("met", "other")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[str, pa.Table] = {}
+        for b in batches:
+            for tile, *packed in zip(*(b.column(c) for c in ("tile", "uris", "directions", "other_uris", "other_directions"))):
+                videos, name = _unpacked(*packed[:2]), tile.as_py()
+                found = _best(videos, _unpacked(*packed[2:]), k)
+                best[name] = _best_of_both(best[name], found, len(videos[0]), k) if name in best else found
+        for found in best.values():
+            yield from found.to_batches()
+
+    # Neighbouring partitions of the product share their first tiles.
+    return pairs.coalesce(2 * tiles.rdd.getNumPartitions() or 1).mapInArrow(search, _FOUND)
 
 
 def _tiled(directions: DataFrame, pivots: np.ndarray, tile: int) -> DataFrame:
@@ -158,32 +222,21 @@ def similar_videos(index: DataFrame, k: int = SIMILAR, tolerance: float = TOLERA
     wanted = min(MAX_PIVOTS, -(-directions.count() // tile)) or 1
     sample = directions.orderBy(F.xxhash64("uri"), "uri").limit(wanted).select("direction").collect()
     pivots = np.array([r.direction for r in sample] or [[1.0]], np.float32)
-    videos = written(_tiled(directions, pivots, tile), "video-tiles")
-
-    within = written(
-        videos.select("tile", "uri", "direction").groupBy("tile")
-        .applyInArrow(lambda tile, t: _best(t, t, k, same=True, tile=tile[0].as_py()), _FOUND + ", tile string"),
-        "similar-in-tile",
+    # A file for each tile, so that readers hold one at a time.
+    packed = written(
+        _tiled(directions, pivots, tile).groupBy("tile").applyInArrow(_packed, _PACKED), "video-tiles", maxRecordsPerFile=1
     )
+    within = written(_within(packed, k), "similar-in-tile")
     floors = within.groupBy("tile").agg(F.min("similarity").alias("floor"))
     tiles = written(
-        videos.groupBy("tile", "pivot").agg(F.max("angle").alias("radius"), F.count(F.lit(1)).alias("n"))
-        .join(floors, "tile", "left")
+        packed.select("tile", "pivot", "radius", "n").join(floors, "tile", "left")
         .withColumn("floor", F.when(F.col("n") > k, F.col("floor")).otherwise(-2.0)),
         "tile-bounds",
     )
-    meetings = written(_meetings(tiles, pivots, tolerance), "tile-meetings")
-    ours = videos.select("tile", "uri", "direction").join(meetings, "tile")
-    theirs = videos.select(F.col("tile").alias("other"), "uri", "direction").join(meetings, "other")
-    theirs = theirs.select(*[F.col(c).alias(c) for c in theirs.columns])  # columns apart from those of ``ours``
-    across = (
-        ours.groupBy("tile", "other").cogroup(theirs.groupBy("tile", "other"))
-        .applyInArrow(lambda a, b: _best(a, b, k), _FOUND + ", tile string")
-    )
+    across = _across(packed, written(_meetings(tiles, pivots, tolerance), "tile-meetings"), k)
     best = Window.partitionBy("uri").orderBy(F.desc("similarity"), "similar_uri")
     return (
-        within.unionByName(across)
+        within.drop("tile").unionByName(across)
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         .select("uri", "rank", "similar_uri", "similarity")
     )
-

@@ -264,11 +264,12 @@ def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return read_table(spark, path) if table_exists(spark, path) else None
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet in the shared working folder and read again.
+def written(df: DataFrame, name: str, **options: str | int) -> DataFrame:
+    """``df`` written as Parquet in the shared working folder and read again;
+    ``options`` are those of the write.
 
     Later steps start from the files, so a lost executor does not undo them, and
     the planner knows their true size."""
     path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
